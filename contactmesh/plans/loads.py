@@ -44,7 +44,7 @@ from contactmesh.schema import (
 from contactmesh.sources.tables import Sources, select_columns
 
 
-def _tables(tables: Iterable[PartyTable | str] | PartyTable | str) -> list[PartyTable]:
+def as_party_tables(tables: Iterable[PartyTable | str] | PartyTable | str) -> list[PartyTable]:
     if isinstance(tables, (PartyTable, str)):
         tables = [tables]
     return [t if isinstance(t, PartyTable) else party_table(t) for t in tables]
@@ -85,7 +85,7 @@ def qualifying_base_rows(
     state: int = IN_FORCE_STATE,
 ) -> DataFrame | None:
     """Base rows with a key whose contract is in the kept state."""
-    base = [t for t in _tables(tables) if not t.is_log]
+    base = [t for t in as_party_tables(tables) if not t.is_log]
     if not base:
         return None
     rows = union_all([party_rows(sources, t) for t in base]).where(
@@ -101,7 +101,7 @@ def qualifying_log_rows(
     flag: str = COMMITTED_FLAG,
 ) -> DataFrame | None:
     """Flagged log rows with a key whose policy change is in the kept status."""
-    logs = [t for t in _tables(tables) if t.is_log]
+    logs = [t for t in as_party_tables(tables) if t.is_log]
     if not logs:
         return None
     rows = union_all([party_rows(sources, t) for t in logs]).where(
@@ -122,7 +122,7 @@ def qualifying_rows(
     Columns: role_type, table_name, source and the 13 log-row columns (NULL
     log columns for base rows).
     """
-    tables = _tables(tables)
+    tables = as_party_tables(tables)
     parts = [
         p
         for p in (
@@ -173,7 +173,7 @@ def load_base(
     state: int = IN_FORCE_STATE,
 ) -> DataFrame:
     """Contact rows of one base party table (role from the table)."""
-    spec = _tables(table)[0]
+    spec = as_party_tables(table)[0]
     if spec.is_log:
         raise ValueError(f"{spec.name} is a log table; use load_log")
     return contacts(sources, [spec], load_ts, keep_time, state=state)
@@ -188,7 +188,7 @@ def load_log(
     flag: str = COMMITTED_FLAG,
 ) -> DataFrame:
     """Contact rows of one change-log party table (role from the table)."""
-    spec = _tables(table)[0]
+    spec = as_party_tables(table)[0]
     if not spec.is_log:
         raise ValueError(f"{spec.name} is a base table; use load_base")
     return contacts(sources, [spec], load_ts, keep_time, status=status, flag=flag)
