@@ -136,6 +136,13 @@ SOURCE_COLUMNS = {
     ADDRESS_TABLE: (("address_id", "bigint"), ("address_1", "string")),
 }
 
+# Columns read from each source table: the load columns, plus the contract a
+# policy change belongs to (used by the dangling-reference report).
+READ_COLUMNS = {
+    **SOURCE_COLUMNS,
+    CHANGE_TABLE: SOURCE_COLUMNS[CHANGE_TABLE] + (("policy_id", "bigint"),),
+}
+
 # Source columns of a log row, in log-table order.
 LOG_ROW_COLUMNS = (
     "log_id",

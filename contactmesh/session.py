@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Plans are built from many column expressions; capturing a Python call
+    # site for each one costs driver time and only helps interactive work.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOAD_TS_CONF = "contactmesh.load_ts"

@@ -4,6 +4,11 @@ Sources are addressed by name. A `Sources` object resolves a name to a
 DataFrame, either from a folder of Parquet files (``<folder>/<name>.parquet``)
 or from tables already registered in the Spark catalog. Reads are lazy, so
 column pruning and filters reach the Parquet scan.
+
+The nine source tables are read with their declared schemas (the columns
+the loads use), so no file footer is opened while planning and extra
+columns are never read. `validate_source_schemas` checks the stored schemas
+against the declaration before a load.
 """
 
 from __future__ import annotations
@@ -12,8 +17,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from contactmesh.schema import SOURCE_COLUMNS
+from contactmesh.schema import READ_COLUMNS, SOURCE_COLUMNS
 
 
 class Sources:
@@ -24,10 +30,13 @@ class Sources:
         spark: SparkSession,
         folder: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        declared: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
+        self.declared = declared
         self._frames = {k.lower(): v for k, v in (frames or {}).items()}
+        self._given = set(self._frames)
 
     def __call__(self, name: str) -> DataFrame:
         return self.table(name)
@@ -37,17 +46,34 @@ class Sources:
         if key in self._frames:
             return self._frames[key]
         if self.folder is not None:
-            df = self.spark.read.parquet(f"{self.folder}/{key}.parquet")
+            reader = self.spark.read
+            if self.declared and key in READ_COLUMNS:
+                reader = reader.schema(declared_schema(key))
+            df = reader.parquet(f"{self.folder}/{key}.parquet")
         else:
             df = self.spark.table(key)
         self._frames[key] = df
         return df
 
+    def stored_schema(self, name: str) -> T.StructType:
+        """The schema as stored (file footer or catalog), not the declared one."""
+        key = name.lower()
+        if key in self._given:
+            return self._frames[key].schema
+        if self.folder is not None:
+            return self.spark.read.parquet(f"{self.folder}/{key}.parquet").schema
+        return self.spark.table(key).schema
+
     def with_table(self, name: str, df: DataFrame) -> Sources:
         """A copy in which `name` resolves to `df` (for example a stream)."""
-        frames = dict(self._frames)
-        frames[name.lower()] = df
-        return Sources(self.spark, self.folder, frames)
+        given = {k: self._frames[k] for k in self._given}
+        given[name.lower()] = df
+        return Sources(self.spark, self.folder, given, self.declared)
+
+
+def declared_schema(table: str) -> str:
+    """DDL of the columns read from a source table."""
+    return ", ".join(f"{c} {t}" for c, t in READ_COLUMNS[table])
 
 
 def as_sources(spark: SparkSession, sources: Sources | str) -> Sources:
@@ -63,10 +89,8 @@ def validate_source_schemas(sources: Sources, enforce: bool = False) -> DataFram
     """
     rows = []
     for table, expected in SOURCE_COLUMNS.items():
-        actual = {
-            f.name.lower(): f.dataType.simpleString()
-            for f in sources(table).schema.fields
-        }
+        schema = sources.stored_schema(table)
+        actual = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
         for column, wanted in expected:
             found = actual.get(column)
             rows.append((table, column, found is not None, found, found == wanted))
