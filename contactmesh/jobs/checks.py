@@ -18,7 +18,7 @@ from contactmesh.jobs.sql import (
     with_contacts,
 )
 from contactmesh.operators import checks as C
-from contactmesh.operators.lifecycle import read_contacts, table_columns
+from contactmesh.operators.lifecycle import as_stored, read_contacts
 from contactmesh.plans.loads import contacts
 from contactmesh.schema import BASE_TABLES, CONTACT_COLUMNS, LOG_TABLES
 from contactmesh.session import job_load_ts, run_folder
@@ -55,7 +55,7 @@ def guarded_append(
     clashes = C.pre_append_key_check(existing, incoming).checkpoint()
     if clashes.isEmpty():
         spark = incoming.sparkSession
-        incoming.select(*CONTACT_COLUMNS).select(*table_columns(spark, table)).write.insertInto(table)
+        as_stored(incoming.select(*CONTACT_COLUMNS), table).write.insertInto(table)
     else:
         log.warning("append to %s refused: keys would repeat", table)
     return clashes
@@ -82,7 +82,7 @@ def quarantine_invalid_contacts(
     tagged = rows.withColumn("violations", C.violated_columns(rows)).checkpoint()
     table = target or fresh_contact_table(spark, "quarantine")
     valid = tagged.where(F.size("violations") == 0).select(*CONTACT_COLUMNS)
-    valid.select(*table_columns(spark, table)).write.insertInto(table)
+    as_stored(valid, table).write.insertInto(table)
     path = quarantine_path or run_folder(spark, "quarantine") + "/invalid_contacts"
     tagged.where(F.size("violations") > 0).write.mode("append").parquet(path)
     log.info("quarantined rows written to %s", path)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from contactmesh.operators.checks import check_primary_key
 from contactmesh.operators.lifecycle import (
     DEFAULT_CONTACT_TABLE,
+    as_stored,
     ensure_table,
     read_contacts,
-    table_columns,
 )
 from contactmesh.plans.loads import contacts
 from contactmesh.schema import CONTACT_COLUMNS, PARTY_TABLES, PartyTable, party_table
@@ -25,10 +25,10 @@ from contactmesh.sources.tables import Sources
 log = logging.getLogger(__name__)
 
 
-def fresh_contact_table(spark: SparkSession, purpose: str) -> str:
+def fresh_contact_table(spark: SparkSession, purpose: str, key_buckets: int | None = None) -> str:
     """Create an empty contact table in a new database in the shared folder."""
     table = f"{run_database(spark, purpose)}.{DEFAULT_CONTACT_TABLE}"
-    ensure_table(spark, table)
+    ensure_table(spark, table, key_buckets)
     return table
 
 
@@ -56,7 +56,7 @@ def append_loads(
             for t in tables
         ],
     )
-    observed.select(*table_columns(spark, table)).write.insertInto(table)
+    as_stored(observed, table).write.insertInto(table)
     counts = {k: int(v or 0) for k, v in observation.get.items()}
     for name, n in counts.items():
         log.info("appended %d contact rows from %s to %s", n, name, table)

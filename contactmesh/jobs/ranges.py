@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contactmesh.jobs.loading import fresh_contact_table
 from contactmesh.jobs.sql import DEFAULT_LOAD_TS, KEYED_CONTACTS_SQL, VIOLATION_SQL
 from contactmesh.operators import ranges as R
-from contactmesh.operators.lifecycle import table_columns
+from contactmesh.operators.lifecycle import as_stored
 from contactmesh.plans.loads import contacts
 from contactmesh.schema import CONTACT_COLUMNS, PARTY_TABLES, RANGE_STEP
 from contactmesh.session import job_load_ts
@@ -63,7 +63,7 @@ def load_report(
     failed = health.where("failed").select("table_name", "range_id")
     table = target or fresh_contact_table(spark, "load_report")
     good = rows.join(failed, ["table_name", "range_id"], "left_anti")
-    good.select(*CONTACT_COLUMNS).select(*table_columns(spark, table)).write.insertInto(table)
+    as_stored(good.select(*CONTACT_COLUMNS), table).write.insertInto(table)
     report = R.load_report(health, bounds, step)
     for r in failed.collect():
         log.warning("range %s of %s failed: a row breaks the target schema", r["range_id"], r["table_name"])

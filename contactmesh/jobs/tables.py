@@ -33,6 +33,9 @@ from contactmesh.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
+# List_id buckets per role of the tables the upsert jobs maintain.
+UPSERT_BUCKETS = 16
+
 
 def truncate_contact_table(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Fill the contact table with a full load, then remove every row while
@@ -92,7 +95,7 @@ def upsert_contacts(spark: SparkSession, folder: str, load_ts=None, target: str
     table holds one current row per (role_type, list_id)."""
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
     sources = Sources(spark, folder)
-    table = target or fresh_contact_table(spark, "upsert")
+    table = target or fresh_contact_table(spark, "upsert", key_buckets=UPSERT_BUCKETS)
     append_loads(sources, table, BASE_TABLES, ts)
     M.upsert_contacts(contacts(sources, LOG_TABLES, ts), table)
     return read_contacts(spark, table)

@@ -1,9 +1,10 @@
 """Lifecycle of the contact table in the Spark catalog.
 
-The contact table is a managed Parquet table partitioned by ``role_type``.
-Partitioning lets readers prune by role and lets a rewrite replace the table
-through dynamic partition overwrite: new files are staged and swapped in only
-when the write job commits, so a failed rewrite leaves the old rows readable.
+The contact table is a managed Parquet table partitioned by ``role_type``
+(and optionally by a hash bucket of list_id). Partitioning lets readers prune
+by role and lets a rewrite replace partitions through dynamic partition
+overwrite: new files are staged and swapped in only when the write job
+commits, so a failed rewrite leaves the old rows readable.
 """
 
 from __future__ import annotations
@@ -16,20 +17,56 @@ from contactmesh.schema import CONTACT_COLUMNS, CONTACT_SCHEMA
 DEFAULT_CONTACT_TABLE = "t_party_contact"
 
 
-def contact_ddl(table: str) -> str:
+BUCKET_COLUMN = "key_bucket"
+BUCKETS_PROPERTY = "contactmesh.key_buckets"
+
+
+def contact_ddl(table: str, key_buckets: int | None = None) -> str:
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CONTACT_SCHEMA.fields)
-    return f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (role_type)"
+    if not key_buckets:
+        return f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (role_type)"
+    return (
+        f"CREATE TABLE {table} ({cols}, {BUCKET_COLUMN} int) USING parquet "
+        f"PARTITIONED BY (role_type, {BUCKET_COLUMN}) "
+        f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(key_buckets)}')"
+    )
+
 
+def create_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE, key_buckets: int | None = None) -> None:
+    """Create the empty contact table; fails when it already exists.
 
-def create_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> None:
-    """Create the empty contact table; fails when it already exists."""
-    spark.sql(contact_ddl(table))
+    With `key_buckets`, each role partition is split further by a hash
+    bucket of list_id (a storage column readers never see through
+    `read_contacts`), so that an upsert rewrites only the buckets its keys
+    fall in.
+    """
+    spark.sql(contact_ddl(table, key_buckets))
 
 
-def ensure_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> None:
+def ensure_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE, key_buckets: int | None = None) -> None:
     """Create the contact table when it is missing."""
     if not spark.catalog.tableExists(table):
-        create_table(spark, table)
+        create_table(spark, table, key_buckets)
+
+
+def key_buckets(spark: SparkSession, table: str) -> int | None:
+    """Number of list_id buckets of a bucketed contact table, else None."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{BUCKETS_PROPERTY}'").collect()
+    return int(rows[0]["value"]) if rows else None
+
+
+def key_bucket(buckets: int, key: str = "list_id"):
+    """Bucket of a key: a hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def as_stored(df: DataFrame, table: str) -> DataFrame:
+    """`df` with the table's storage columns, in the table's column order."""
+    spark = df.sparkSession
+    cols = table_columns(spark, table)
+    if BUCKET_COLUMN in cols and BUCKET_COLUMN not in df.columns:
+        df = df.withColumn(BUCKET_COLUMN, key_bucket(key_buckets(spark, table)))
+    return df.select(*cols)
 
 
 def drop_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> None:
@@ -65,7 +102,7 @@ def append_contacts(
     observed = df.select(*CONTACT_COLUMNS).observe(
         observation, F.count(F.lit(1)).alias("rows")
     )
-    observed.select(*table_columns(spark, table)).write.insertInto(table)
+    as_stored(observed, table).write.insertInto(table)
     return int(observation.get["rows"])
 
 
@@ -86,23 +123,42 @@ def replace_contacts(df: DataFrame, table: str = DEFAULT_CONTACT_TABLE, name: st
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        observed.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
+        as_stored(observed, table).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     result = observation.get
     written = {int(r) for r in result["roles"]}
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        role = int(row[0].split("=", 1)[1])
+        role = int(row[0].split("/")[0].split("=", 1)[1])
         if role not in written:
-            spark.sql(f"ALTER TABLE {table} DROP PARTITION (role_type={role})")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (role_type={role})")
     return int(result["rows"])
 
 
 def describe_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> DataFrame:
     """One row: table name, current row count and number of columns."""
-    n_cols = len(spark.table(table).columns)
+    n_cols = len([c for c in spark.table(table).columns if c != BUCKET_COLUMN])
     return spark.table(table).agg(
         F.lit(table.split(".")[-1]).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),
         F.lit(n_cols).cast("int").alias("column_count"),
     )
+
+
+def touched_partitions(df: DataFrame, table: str):
+    """Filter selecting the table partitions that rows of `df` fall in:
+    their roles, and with key buckets their (role, bucket) pairs. At most
+    roles x buckets pairs reach the driver."""
+    spark = df.sparkSession
+    buckets = key_buckets(spark, table)
+    if not buckets:
+        roles = [r[0] for r in df.select("role_type").distinct().collect()]
+        return F.col("role_type").isin(roles) if roles else F.lit(False)
+    pairs = df.select("role_type", key_bucket(buckets).alias("b")).distinct().collect()
+    by_role: dict[int, list[int]] = {}
+    for role, b in pairs:
+        by_role.setdefault(role, []).append(b)
+    cond = F.lit(False)
+    for role, bs in by_role.items():
+        cond = cond | ((F.col("role_type") == role) & F.col(BUCKET_COLUMN).isin(sorted(bs)))
+    return cond

@@ -73,6 +73,18 @@ def test_resume_after_stops_and_partial_attempt(spark, odd, duck_odd):
     assert_same_rows(read_contacts(spark, table), duck_odd, J.FULL_LOAD_SQL)
 
 
+def test_resume_in_key_range_units(spark, odd, duck_odd):
+    table = fresh_contact_table(spark, "resume")
+    work = run_folder(spark, "resume-test")
+    sources = Sources(spark, odd)
+    assert not M.resume_contact_load(sources, table, work, TS, max_units=3, unit_width=150_000)
+    assert not M.resume_contact_load(sources, table, work, max_units=4)
+    assert M.resume_contact_load(sources, table, work)
+    assert_same_rows(read_contacts(spark, table), duck_odd, J.FULL_LOAD_SQL)
+    units = spark.read.parquet(f"{work}/manifest").where("unit <> '__published__'")
+    assert units.count() > len(PARTY_TABLES)
+
+
 def test_resume_rejects_a_different_load_time(spark, sf0001):
     table = fresh_contact_table(spark, "resume")
     work = run_folder(spark, "resume-test")
@@ -147,3 +159,18 @@ def test_export_partitioned_round_trip(spark, odd, duck_odd):
     assert sorted(os.path.basename(p) for p in glob.glob(path.replace("file:", "") + "/role_type=*")) == [
         "role_type=1", "role_type=2", "role_type=3"
     ]
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, odd, duck_odd):
+    table = fresh_contact_table(spark, "bucketed", key_buckets=8)
+    out = J.upsert_contacts(spark, odd, target=table)
+    assert_same_rows(out, duck_odd, J.UPSERTED_CONTACTS_SQL)
+    assert "key_bucket" not in out.columns
+    parts = spark.sql(f"SHOW PARTITIONS {table}").count()
+    assert parts > 3
+    one = read_contacts(spark, table).where("role_type = 1").limit(1)
+    before = {r[0]: r[1] for r in spark.table(table).groupBy("key_bucket").count().collect()}
+    M.upsert_contacts(one, table)
+    after = {r[0]: r[1] for r in spark.table(table).groupBy("key_bucket").count().collect()}
+    assert before == after
+    assert_same_rows(read_contacts(spark, table), duck_odd, J.UPSERTED_CONTACTS_SQL)
