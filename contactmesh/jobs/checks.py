@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from contactmesh.jobs.loading import contact_rows, fresh_contact_table
 from contactmesh.jobs.sql import (
-    ALL_CONTACTS_SQL,
     BASE_CONTACTS_SQL,
     DEFAULT_LOAD_TS,
     LOG_CONTACTS_SQL,

@@ -6,7 +6,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contactmesh.jobs.loading import fresh_contact_table
 from contactmesh.jobs.sql import DEFAULT_LOAD_TS, KEYED_CONTACTS_SQL, VIOLATION_SQL

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from contactmesh.operators.checks import check_primary_key
 from contactmesh.plans.loads import contacts, load_base, load_log

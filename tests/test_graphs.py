@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-import pytest
-
 from contactmesh.functions.fields import canonical_mobile, person_key
 from contactmesh.jobs import graphs as J
 from contactmesh.jobs.loading import contact_rows
