@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (seen log ids, the latest version per party) grows with
+    # the number of parties; RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Plans are built from many column expressions; capturing a Python call
     # site for each one costs driver time and only helps interactive work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
