@@ -45,3 +45,28 @@ def test_load_table_by_name_rejects_unknown_name(spark, sf001):
     with pytest.raises(ValueError):
         loading.load_table_by_name(spark, sf001, "t_party")
     assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_loading_twice_doubles_rows_and_repeats_every_key(spark, sf0001):
+    from contactmesh.operators.checks import check_primary_key
+    from contactmesh.operators.lifecycle import read_contacts
+
+    once = loading.load_all_contacts(spark, sf0001, report_keys=False)
+    table = loading.fresh_contact_table(spark, "twice")
+    loading.load_all_contacts(spark, sf0001, target=table, report_keys=False)
+    loading.load_all_contacts(spark, sf0001, target=table, report_keys=False)
+    twice = read_contacts(spark, table)
+    assert twice.count() == 2 * once.count()
+    keys = once.select("role_type", "list_id").distinct().count()
+    assert check_primary_key(twice).count() == keys
+
+
+def test_appended_rows_are_reported_per_table(spark, sf0001):
+    from contactmesh.plans.loads import contacts
+    from contactmesh.schema import PARTY_TABLES
+    from contactmesh.sources.tables import Sources
+
+    table = loading.fresh_contact_table(spark, "counts")
+    counts = loading.append_loads(Sources(spark, sf0001), table, PARTY_TABLES, S.DEFAULT_LOAD_TS)
+    for t in PARTY_TABLES:
+        assert counts[t.name] == contacts(Sources(spark, sf0001), [t], S.DEFAULT_LOAD_TS).count()
