@@ -6,14 +6,18 @@ rows, exactly as the database join of the loader would. Join strategy is left
 to Catalyst and adaptive execution: a side is broadcast only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold``, otherwise the
 join shuffles and adaptive skew handling splits a hot key (such as a large
-group contract) across tasks.
+group contract) across tasks. Given a list of hot keys, the contract and
+address joins also salt them in the plan (see `contactmesh.operators.skew`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactmesh.operators.skew import salted_join
 from contactmesh.schema import (
     COMMITTED_FLAG,
     COMPLETED_CHANGE_STATUS,
@@ -51,9 +55,12 @@ def filter_last_committed(log: DataFrame, flag: str = COMMITTED_FLAG) -> DataFra
     return log.where(F.col("last_cmt_flg") == F.lit(flag))
 
 
-def join_contract(party: DataFrame, master: DataFrame, state: int = IN_FORCE_STATE) -> DataFrame:
-    """Base party rows matched to contracts in the kept state (inner join)."""
-    return party.join(in_force_contracts(master, state), "policy_id", "inner")
+def join_contract(
+    party: DataFrame, master: DataFrame, state: int = IN_FORCE_STATE, hot: Sequence = ()
+) -> DataFrame:
+    """Base party rows matched to contracts in the kept state (inner join);
+    rows of `hot` policy ids are spread over several tasks."""
+    return salted_join(party, in_force_contracts(master, state), "policy_id", "inner", hot)
 
 
 def join_policy_change(
@@ -63,6 +70,8 @@ def join_policy_change(
     return log.join(completed_changes(change, status), "policy_chg_id", "inner")
 
 
-def join_address(party: DataFrame, address: DataFrame) -> DataFrame:
-    """Attach ``address_1``; unmatched rows survive with their own address_id."""
-    return party.join(address.select("address_id", "address_1"), "address_id", "left")
+def join_address(party: DataFrame, address: DataFrame, hot: Sequence = ()) -> DataFrame:
+    """Attach ``address_1``; unmatched rows survive with their own address_id.
+    With `hot` address ids, their rows and rows without an address id are
+    spread over several tasks."""
+    return salted_join(party, address.select("address_id", "address_1"), "address_id", "left", hot)

@@ -15,7 +15,7 @@ stays a single Catalyst tree, so filters and column pruning reach each scan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from contactmesh.operators.gates import (
     join_policy_change,
 )
 from contactmesh.operators.project import contact_columns, load_timestamp
+from contactmesh.operators.skew import hot_keys
 from contactmesh.schema import (
     ADDRESS_TABLE,
     BASE_ROW_COLUMNS,
@@ -43,6 +44,9 @@ from contactmesh.schema import (
 )
 from contactmesh.sources.tables import Sources, select_columns
 
+# Session setting: share of rows above which a join key is salted.
+SKEW_SHARE_CONF = "contactmesh.skew_share"
+
 
 def as_party_tables(tables: Iterable[PartyTable | str] | PartyTable | str) -> list[PartyTable]:
     if isinstance(tables, (PartyTable, str)):
@@ -83,6 +87,7 @@ def qualifying_base_rows(
     sources: Sources,
     tables: Iterable[PartyTable | str],
     state: int = IN_FORCE_STATE,
+    hot_policies: Sequence = (),
 ) -> DataFrame | None:
     """Base rows with a key whose contract is in the kept state."""
     base = [t for t in as_party_tables(tables) if not t.is_log]
@@ -91,7 +96,7 @@ def qualifying_base_rows(
     rows = union_all([party_rows(sources, t) for t in base]).where(
         F.col("list_id").isNotNull()
     )
-    return join_contract(rows, sources(CONTRACT_TABLE), state)
+    return join_contract(rows, sources(CONTRACT_TABLE), state, hot_policies)
 
 
 def qualifying_log_rows(
@@ -116,6 +121,7 @@ def qualifying_rows(
     state: int = IN_FORCE_STATE,
     status: int = COMPLETED_CHANGE_STATUS,
     flag: str = COMMITTED_FLAG,
+    hot_policies: Sequence = (),
 ) -> DataFrame:
     """Source rows that a load of `tables` keeps, before any field changes.
 
@@ -126,7 +132,7 @@ def qualifying_rows(
     parts = [
         p
         for p in (
-            qualifying_base_rows(sources, tables, state),
+            qualifying_base_rows(sources, tables, state, hot_policies),
             qualifying_log_rows(sources, tables, status, flag),
         )
         if p is not None
@@ -144,15 +150,32 @@ def contacts(
     state: int = IN_FORCE_STATE,
     status: int = COMPLETED_CHANGE_STATUS,
     flag: str = COMMITTED_FLAG,
+    skew_share: float | None = None,
 ) -> DataFrame:
     """Contact rows that loading `tables` produces, as one lazy plan.
 
     With `lineage`, the columns table_name, source and load_key (the range
     key: list_id of base rows, log_id of log rows) follow the 15 contact
     columns, for per-table and per-range reports.
+
+    With `skew_share` (or the session setting ``contactmesh.skew_share``),
+    policy ids and address ids holding at least that share of the party
+    rows are found first (one pruned, combined count per key column) and
+    salted in the two shuffled joins; the rows are the same either way.
     """
-    rows = qualifying_rows(sources, tables, state, status, flag)
-    with_address = join_address(rows, sources(ADDRESS_TABLE))
+    tables = as_party_tables(tables)
+    if skew_share is None:
+        configured = sources.spark.conf.get(SKEW_SHARE_CONF, None)
+        skew_share = float(configured) if configured else None
+    hot_policies: list = []
+    hot_addresses: list = []
+    if skew_share:
+        raw = union_all([party_rows(sources, t) for t in tables])
+        if any(not t.is_log for t in tables):
+            hot_policies = hot_keys(raw.where(F.col("source") == "base"), "policy_id", skew_share)
+        hot_addresses = hot_keys(raw, "address_id", skew_share)
+    rows = qualifying_rows(sources, tables, state, status, flag, hot_policies)
+    with_address = join_address(rows, sources(ADDRESS_TABLE), hot_addresses)
     cols = contact_columns(F.col("role_type"), load_timestamp(load_ts), keep_time)
     if lineage:
         cols += [
