@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contactmesh.jobs.loading import contact_rows
+from contactmesh.jobs.sql import MOBILE_SQL, with_contacts
 from contactmesh.operators import approx as A
 
 
@@ -26,3 +27,11 @@ def approx_top_shared_mobiles(spark: SparkSession, folder: str, k: int = 20, loa
 def approx_parties_per_policy(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Distinct parties per contract, estimated for very large contracts."""
     return A.approx_parties_per_policy(contact_rows(spark, folder, load_ts))
+
+
+# The twenty mobile numbers on most rows, ties to the smaller number.
+TOP_MOBILES_SQL = with_contacts(
+    f"""SELECT mobile, CAST(count(*) AS BIGINT) AS rows_estimate
+FROM (SELECT {MOBILE_SQL} AS mobile FROM contacts) WHERE mobile IS NOT NULL
+GROUP BY mobile ORDER BY rows_estimate DESC, mobile LIMIT 20"""
+)
