@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactmesh.jobs.loading import contact_rows, fresh_contact_table
+from contactmesh.jobs.loading import append_loads, contact_rows, fresh_contact_table
 from contactmesh.jobs.sql import (
     BASE_CONTACTS_SQL,
     DEFAULT_LOAD_TS,
@@ -37,13 +37,18 @@ def check_schema(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     return C.check_schema(contact_rows(spark, folder, load_ts))
 
 
-def pre_append_key_check(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    """Keys the log loads would repeat when appended after the base loads."""
+def pre_append_key_check(spark: SparkSession, folder: str, load_ts=None, target: str | None = None) -> DataFrame:
+    """Keys the log loads would repeat when appended after the base loads.
+
+    The base loads are written to a contact table first; the log loads are
+    then appended only if no key would repeat. Returns the offending keys
+    (the append was refused when there are any).
+    """
     sources = Sources(spark, folder)
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    existing = contacts(sources, BASE_TABLES, ts)
-    incoming = contacts(sources, LOG_TABLES, ts)
-    return C.pre_append_key_check(existing, incoming)
+    table = target or fresh_contact_table(spark, "guarded")
+    append_loads(sources, table, BASE_TABLES, ts)
+    return guarded_append(read_contacts(spark, table), contacts(sources, LOG_TABLES, ts), table)
 
 
 def guarded_append(
@@ -88,9 +93,10 @@ def quarantine_invalid_contacts(
     return read_contacts(spark, table)
 
 
-def validate_source_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected source columns with presence, actual type and a match flag."""
-    return validate(Sources(spark, folder))
+def validate_source_schemas(spark: SparkSession, folder: str, enforce: bool = True) -> DataFrame:
+    """Expected source columns with presence, actual type and a match flag;
+    raises (before anything is loaded) when a column is missing or mistyped."""
+    return validate(Sources(spark, folder), enforce=enforce)
 
 
 # Repeated (role_type, list_id) keys of the full load.

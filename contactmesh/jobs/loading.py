@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contactmesh.operators.checks import check_primary_key
+from contactmesh.operators.checks import check_primary_key, enforce_schema
 from contactmesh.operators.lifecycle import (
     DEFAULT_CONTACT_TABLE,
     as_stored,
@@ -38,14 +38,17 @@ def append_loads(
     tables: tuple[PartyTable, ...] | list[PartyTable],
     load_ts: dt.datetime,
     keep_time: bool = False,
+    enforce: bool = False,
 ) -> dict[str, int]:
     """Append the loads of `tables` to `table` in one write job.
 
     Returns rows appended per source table, counted by an observation on the
-    written rows, so the plan runs once.
+    written rows, so the plan runs once. With `enforce`, a row breaking the
+    target schema fails the write job, so nothing of it is committed.
     """
-    spark = sources.spark
     rows = contacts(sources, tables, load_ts, keep_time, lineage=True)
+    if enforce:
+        rows = enforce_schema(rows)
     observation = Observation("rows_per_table")
     observed = rows.observe(
         observation,

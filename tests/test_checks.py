@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from contactmesh.jobs import checks as J
@@ -89,3 +91,28 @@ def test_validate_source_schemas_reports_mistyped_column(spark, odd):
     assert not rows[("t_address", "address_1")].present
     with pytest.raises(ValueError):
         validate_source_schemas(patched, enforce=True)
+
+
+def test_enforced_append_writes_nothing_when_a_row_is_too_wide(spark, odd):
+    from contactmesh.jobs.loading import append_loads, fresh_contact_table
+    from contactmesh.operators.lifecycle import read_contacts
+    from contactmesh.schema import PARTY_TABLES
+    from contactmesh.sources.tables import Sources
+
+    table = fresh_contact_table(spark, "enforced")
+    with pytest.raises(Exception):
+        append_loads(Sources(spark, odd), table, PARTY_TABLES, dt.datetime(2024, 1, 1), enforce=True)
+    assert read_contacts(spark, table).count() == 0
+
+
+def test_guarded_append_refuses_clashing_keys(spark, odd):
+    from contactmesh.jobs.loading import fresh_contact_table
+    from contactmesh.operators.lifecycle import read_contacts
+
+    table = fresh_contact_table(spark, "guard")
+    clashes = J.pre_append_key_check(spark, odd, target=table)
+    assert clashes.count() > 0
+    base_only = read_contacts(spark, table).count()
+    from contactmesh.jobs.operators import load_base
+
+    assert base_only == load_base(spark, odd).count()
