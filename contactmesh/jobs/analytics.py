@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from contactmesh.jobs.loading import contact_rows
 from contactmesh.jobs.sql import (
+    BASE_CONTACTS_SQL,
     DEFAULT_LOAD_TS,
     KEYED_CONTACTS_SQL,
+    LOG_CONTACTS_SQL,
     MOBILE_SQL,
     PERSON_SQL,
     with_contacts,
@@ -86,6 +88,20 @@ def contacts_per_role(spark: SparkSession, folder: str, load_ts=None) -> DataFra
     )
 
 
+def contact_reachability(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
+    """Rows and persons per role reachable by mobile, e-mail, either or neither."""
+    return P.contact_reachability(contact_rows(spark, folder, load_ts))
+
+
+def base_log_divergence(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
+    """Parties whose base contact row and latest log contact row disagree."""
+    from contactmesh.operators.history import base_log_divergence as divergence
+
+    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    sources = Sources(spark, folder)
+    return divergence(contacts(sources, BASE_TABLES, ts), contacts(sources, LOG_TABLES, ts))
+
+
 def dropped_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per party table: rows read, rows dropped by each gate, rows kept."""
     return reports.dropped_rows_report(Sources(spark, folder))
@@ -225,3 +241,31 @@ ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
 FROM {src} s LEFT JOIN (SELECT DISTINCT {tcol} AS v FROM {tgt}) t ON s.{col} = t.v"""
     for src, col, tgt, tcol in references()
 )
+
+# Reachability per role.
+REACHABILITY_SQL = with_contacts(
+    f"""SELECT role_type, CAST(count(*) AS BIGINT) AS contact_rows,
+       CAST(count(*) FILTER (WHERE m) AS BIGINT) AS with_mobile,
+       CAST(count(*) FILTER (WHERE e) AS BIGINT) AS with_email,
+       CAST(count(*) FILTER (WHERE m OR e) AS BIGINT) AS with_any,
+       CAST(count(*) FILTER (WHERE NOT (m OR e)) AS BIGINT) AS with_none,
+       CAST(count(DISTINCT person) AS BIGINT) AS persons,
+       CAST(count(DISTINCT person) FILTER (WHERE m OR e) AS BIGINT) AS reachable_persons
+FROM (SELECT role_type, {PERSON_SQL} AS person, ({MOBILE_SQL}) IS NOT NULL AS m,
+             coalesce(contains(email, '@'), false) AS e FROM contacts)
+GROUP BY role_type"""
+)
+
+# Base rows and latest log rows that disagree.
+BASE_LOG_DIVERGENCE_SQL = f"""
+WITH b AS (SELECT * FROM ({BASE_CONTACTS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY scn DESC, row_id DESC) = 1),
+l AS (SELECT * FROM ({LOG_CONTACTS_SQL})
+      QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY scn DESC, row_id DESC) = 1)
+SELECT b.role_type, b.list_id,
+       b.mobile_tel IS DISTINCT FROM l.mobile_tel AS mobile_differs,
+       b.email IS DISTINCT FROM l.email AS email_differs,
+       b.address_1 IS DISTINCT FROM l.address_1 AS address_differs
+FROM b JOIN l ON b.role_type = l.role_type AND b.list_id = l.list_id
+WHERE b.mobile_tel IS DISTINCT FROM l.mobile_tel OR b.email IS DISTINCT FROM l.email
+   OR b.address_1 IS DISTINCT FROM l.address_1"""

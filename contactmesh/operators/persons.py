@@ -189,3 +189,30 @@ def contacts_per_role(contacts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("distinct_keys"),
         F.count_if(F.col("n") > 1).cast("long").alias("repeated_keys"),
     )
+
+
+def contact_reachability(contacts: DataFrame) -> DataFrame:
+    """Per role: rows and persons reachable by a mobile number, an e-mail
+    (a stored value with '@'), either, or neither. Two combinable steps:
+    per (role, person), then per role."""
+    rows = with_person(contacts).select(
+        "role_type",
+        "person",
+        canonical_mobile("mobile_tel").isNotNull().alias("m"),
+        F.coalesce(F.col("email").contains("@"), F.lit(False)).alias("e"),
+    )
+    per = rows.groupBy("role_type", "person").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("m").alias("nm"),
+        F.count_if("e").alias("ne"),
+        F.count_if(F.col("m") | F.col("e")).alias("na"),
+    )
+    return per.groupBy("role_type").agg(
+        F.sum("n").cast("long").alias("contact_rows"),
+        F.sum("nm").cast("long").alias("with_mobile"),
+        F.sum("ne").cast("long").alias("with_email"),
+        F.sum("na").cast("long").alias("with_any"),
+        (F.sum("n") - F.sum("na")).cast("long").alias("with_none"),
+        F.count("person").cast("long").alias("persons"),
+        F.count_if(F.col("person").isNotNull() & (F.col("na") > 0)).cast("long").alias("reachable_persons"),
+    )

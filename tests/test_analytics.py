@@ -20,6 +20,8 @@ CASES = [
     (J.email_domain_counts, J.EMAIL_DOMAINS_SQL),
     (J.address_households, J.HOUSEHOLDS_SQL),
     (J.contacts_per_role, J.CONTACTS_PER_ROLE_SQL),
+    (J.contact_reachability, J.REACHABILITY_SQL),
+    (J.base_log_divergence, J.BASE_LOG_DIVERGENCE_SQL),
     (J.dropped_rows_report, J.DROPPED_ROWS_SQL),
     (J.orphan_references, J.ORPHAN_REFERENCES_SQL),
 ]
