@@ -26,6 +26,7 @@ def test_matches_sql_on_odd_tables(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd, sql)
 
 
+# Made-up contact rows for the tests.
 def _contact(spark, rows):
     base = dict.fromkeys(CONTACT_SCHEMA.fieldNames())
     full = [tuple({**base, **r}.values()) for r in rows]

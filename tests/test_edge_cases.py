@@ -23,6 +23,7 @@ BASE_DDL = ", ".join(
 LOG_DDL = BASE_DDL + ", log_id bigint, policy_chg_id bigint, last_cmt_flg string"
 
 
+# Made-up party rows for the tests: names, codes, phones and addresses are invented.
 def party(list_id, policy_id=100, name="Lin", email="a@b.c", address_id=7, scn=5, when=None, rowid=None):
     return (list_id, policy_id, name, "A123", "0912345678", email, when or dt.datetime(2020, 5, 6, 10, 20, 30),
             address_id, rowid or f"R{list_id}", scn)

@@ -25,6 +25,7 @@ def test_matches_sql_on_odd_tables(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd, sql)
 
 
+# The e-mails, addresses and phone numbers below are made up for the tests.
 def test_email_rule_examples(spark):
     from contactmesh.functions.fields import normalize_email
 
