@@ -42,7 +42,7 @@ from contactmesh.schema import (
     PartyTable,
     party_table,
 )
-from contactmesh.sources.tables import Sources, select_columns
+from contactmesh.sources.tables import Sources
 
 # Session setting: share of rows above which a join key is salted.
 SKEW_SHARE_CONF = "contactmesh.skew_share"
@@ -62,25 +62,19 @@ def party_rows(sources: Sources, table: PartyTable, extra: Iterable[str] = ()) -
     """Rows of one party table with its role, table name and source kind.
 
     Log tables keep their log columns; base tables get them as NULL so that
-    base and log rows can be unioned.
+    base and log rows can be unioned. One projection per table; column
+    names resolve ignoring case.
     """
-    df = sources(table.name)
-    wanted = LOG_ROW_COLUMNS if table.is_log else BASE_ROW_COLUMNS
-    df = select_columns(df, list(wanted))
-    if not table.is_log:
-        df = df.select(
-            F.lit(None).cast("long").alias("log_id"),
-            *BASE_ROW_COLUMNS,
-            F.lit(None).cast("long").alias("policy_chg_id"),
-            F.lit(None).cast("string").alias("last_cmt_flg"),
-        )
-    return df.select(
-        F.lit(table.role_type).cast("int").alias("role_type"),
-        F.lit(table.name).alias("table_name"),
-        F.lit(table.source).alias("source"),
-        *LOG_ROW_COLUMNS,
-        *extra,
-    )
+    own = LOG_ROW_COLUMNS if table.is_log else BASE_ROW_COLUMNS
+    null_types = {"log_id": "BIGINT", "policy_chg_id": "BIGINT", "last_cmt_flg": "STRING"}
+    exprs = [
+        f"CAST({table.role_type} AS INT) AS role_type",
+        f"'{table.name}' AS table_name",
+        f"'{table.source}' AS source",
+    ]
+    exprs += [f"`{c}` AS {c}" if c in own else f"CAST(NULL AS {null_types[c]}) AS {c}" for c in LOG_ROW_COLUMNS]
+    exprs += [f"`{c}`" for c in extra]
+    return sources(table.name).selectExpr(*exprs)
 
 
 def qualifying_base_rows(
