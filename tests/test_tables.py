@@ -24,7 +24,7 @@ from contactmesh.schema import CONTACT_COLUMNS, LOG_TABLES, PARTY_TABLES
 from contactmesh.session import run_folder
 from contactmesh.sources.tables import Sources
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, rows_of
 
 TS = "2024-01-01 00:00:00"
 
@@ -174,3 +174,14 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, odd, duck_odd):
     after = {r[0]: r[1] for r in spark.table(table).groupBy("key_bucket").count().collect()}
     assert before == after
     assert_same_rows(read_contacts(spark, table), duck_odd, J.UPSERTED_CONTACTS_SQL)
+
+
+@pytest.mark.parametrize("column", ["update_time", "policy_id", "CERTI_CODE", "update_timestamp"])
+def test_lookup_on_each_kind_of_column(spark, odd, column):
+    rows = contacts(Sources(spark, odd), load_ts=TS)
+    col = column.lower()
+    value = rows.where(F.col(col).isNotNull()).orderBy("row_id").select(col).first()[0]
+    got = M.lookup_contacts(rows, column, value)
+    want = rows.where(F.col(col) == F.lit(value).cast(rows.schema[col].dataType))
+    assert got.count() == want.count() > 0
+    assert rows_of(got) == rows_of(want)
