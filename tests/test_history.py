@@ -43,7 +43,7 @@ def _skewed(spark):
 
 def test_predecessor_matches_window_under_skew(spark):
     df = _skewed(spark)
-    got = predecessor(df, ["g", "k"], ["g", "k", "t", "id"], ["id"], partitions=16)
+    got = predecessor(df, ["g", "k"], ["g", "k", "t", "id"], ["id"], partitions=16, hot_rows=0)
     w = Window.partitionBy("g", "k").orderBy(F.col("t").asc_nulls_first(), "id")
     want = df.select("g", "k", "t", "id", F.lag("id").over(w).alias("prev_id"))
     assert rows_of(got.select("g", "k", "t", "id", "prev_id")) == rows_of(want)
