@@ -6,7 +6,9 @@ rows, that task holds it all. Here rows are instead range-partitioned on the
 full sort order, so a hot key is split across tasks at sampled boundaries,
 windows run per range partition, and partition boundaries are stitched with
 one summary row per partition (a number bounded by the partition count, not
-by the data).
+by the data). `predecessor` measures the largest group first and keeps the
+plain per-group window when no group is hot, since that needs one shuffle
+and no checkpoint.
 """
 
 from __future__ import annotations
