@@ -56,11 +56,11 @@ def filter_last_committed(log: DataFrame, flag: str = COMMITTED_FLAG) -> DataFra
 
 
 def join_contract(
-    party: DataFrame, master: DataFrame, state: int = IN_FORCE_STATE, hot: Sequence = ()
+    party: DataFrame, master: DataFrame, state: int = IN_FORCE_STATE, hot: Sequence = (), salts: int = 32
 ) -> DataFrame:
     """Base party rows matched to contracts in the kept state (inner join);
-    rows of `hot` policy ids are spread over several tasks."""
-    return salted_join(party, in_force_contracts(master, state), "policy_id", "inner", hot)
+    rows of `hot` policy ids are spread over `salts` tasks."""
+    return salted_join(party, in_force_contracts(master, state), "policy_id", "inner", hot, salts)
 
 
 def join_policy_change(
@@ -70,8 +70,8 @@ def join_policy_change(
     return log.join(completed_changes(change, status), "policy_chg_id", "inner")
 
 
-def join_address(party: DataFrame, address: DataFrame, hot: Sequence = ()) -> DataFrame:
+def join_address(party: DataFrame, address: DataFrame, hot: Sequence = (), salts: int = 32) -> DataFrame:
     """Attach ``address_1``; unmatched rows survive with their own address_id.
     With `hot` address ids, their rows and rows without an address id are
-    spread over several tasks."""
-    return salted_join(party, address.select("address_id", "address_1"), "address_id", "left", hot)
+    spread over `salts` tasks."""
+    return salted_join(party, address.select("address_id", "address_1"), "address_id", "left", hot, salts)

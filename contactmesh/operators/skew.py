@@ -9,7 +9,8 @@ plan itself, for clusters where that is not enough or is switched off:
   map-side combined count; at most 1/share keys can qualify, so the list
   that reaches the driver has a proven bound.
 - `salted_join` spreads the rows of hot keys (and, for outer joins, rows
-  with a NULL key, which match nothing) over `salts` buckets, using a hash
+  with a NULL key when NULL is among them; they match nothing) over `salts`
+  buckets, using a hash
   of the row so a retried task reproduces the same buckets, and replicates
   the other side's rows of hot keys once per bucket. The result is the same
   multiset of rows as the plain join.
@@ -25,19 +26,30 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Keys holding at least `share` of the rows with a non-NULL key."""
+def hot_key_counts(df: DataFrame, key: str, share: float = 0.01) -> tuple[dict, int]:
+    """Keys holding at least `share` of the rows, with their row counts, and
+    the number of rows. NULL counts as a key (under None): an outer join
+    sends all NULL-key rows to one task too. At most 1/share keys."""
     limit = max(1, int(1 / share))
     obs = Observation("hot_keys")
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .observe(obs, F.sum("n").alias("total"))
-    )
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).observe(obs, F.sum("n").alias("total"))
     top = counts.orderBy(F.desc("n")).limit(limit).collect()
-    total = obs.get.get("total") or 0
-    return [r[key] for r in top if total and r["n"] >= share * total]
+    total = int(obs.get.get("total") or 0)
+    return {r[key]: r["n"] for r in top if total and r["n"] >= share * total}, total
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Non-NULL keys holding at least `share` of the rows."""
+    return [k for k in hot_key_counts(df, key, share)[0] if k is not None]
+
+
+def salt_count(hot: dict, total: int, partitions: int, cap: int = 4096) -> int:
+    """Buckets that cut the hottest key into pieces of about one average
+    shuffle partition (at least 2, at most `cap`)."""
+    if not hot or not total:
+        return 1
+    per_task = max(1, total // max(1, partitions))
+    return int(min(cap, max(2, -(-max(hot.values()) // per_task))))
 
 
 def _row_hash(df: DataFrame, exclude: Sequence[str]) -> Column:
@@ -53,11 +65,17 @@ def salted_join(
     hot: Sequence,
     salts: int = 32,
 ) -> DataFrame:
-    """`left.join(right, key, how)` with hot keys spread over `salts` tasks."""
-    if not hot:
+    """`left.join(right, key, how)` with hot keys spread over `salts` tasks.
+
+    A None in `hot` spreads the left rows with a NULL key (outer joins only;
+    an inner join drops them before the shuffle anyway).
+    """
+    keys = [k for k in hot if k is not None]
+    spread_nulls = how != "inner" and any(k is None for k in hot)
+    if (not keys and not spread_nulls) or salts < 2:
         return left.join(right, key, how)
-    is_hot = F.col(key).isin(list(hot))
-    spread = is_hot if how == "inner" else (is_hot | F.col(key).isNull())
+    is_hot = F.col(key).isin(keys) if keys else F.lit(False)
+    spread = (is_hot | F.col(key).isNull()) if spread_nulls else is_hot
     bucket = F.pmod(_row_hash(left, [key]), F.lit(salts)).cast("int")
     salted_left = left.withColumn(SALT, F.when(spread, bucket).otherwise(F.lit(0)))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

@@ -28,7 +28,7 @@ from contactmesh.operators.gates import (
     join_policy_change,
 )
 from contactmesh.operators.project import contact_columns, load_timestamp
-from contactmesh.operators.skew import hot_keys
+from contactmesh.operators.skew import hot_key_counts, salt_count
 from contactmesh.schema import (
     ADDRESS_TABLE,
     BASE_ROW_COLUMNS,
@@ -82,6 +82,7 @@ def qualifying_base_rows(
     tables: Iterable[PartyTable | str],
     state: int = IN_FORCE_STATE,
     hot_policies: Sequence = (),
+    salts: int = 32,
 ) -> DataFrame | None:
     """Base rows with a key whose contract is in the kept state."""
     base = [t for t in as_party_tables(tables) if not t.is_log]
@@ -90,7 +91,7 @@ def qualifying_base_rows(
     rows = union_all([party_rows(sources, t) for t in base]).where(
         F.col("list_id").isNotNull()
     )
-    return join_contract(rows, sources(CONTRACT_TABLE), state, hot_policies)
+    return join_contract(rows, sources(CONTRACT_TABLE), state, hot_policies, salts)
 
 
 def qualifying_log_rows(
@@ -116,6 +117,7 @@ def qualifying_rows(
     status: int = COMPLETED_CHANGE_STATUS,
     flag: str = COMMITTED_FLAG,
     hot_policies: Sequence = (),
+    salts: int = 32,
 ) -> DataFrame:
     """Source rows that a load of `tables` keeps, before any field changes.
 
@@ -126,7 +128,7 @@ def qualifying_rows(
     parts = [
         p
         for p in (
-            qualifying_base_rows(sources, tables, state, hot_policies),
+            qualifying_base_rows(sources, tables, state, hot_policies, salts),
             qualifying_log_rows(sources, tables, status, flag),
         )
         if p is not None
@@ -155,21 +157,29 @@ def contacts(
     With `skew_share` (or the session setting ``contactmesh.skew_share``),
     policy ids and address ids holding at least that share of the party
     rows are found first (one pruned, combined count per key column) and
-    salted in the two shuffled joins; the rows are the same either way.
+    salted in the two shuffled joins, with enough buckets to cut the hottest
+    key into pieces of about one average shuffle partition; the rows are the
+    same either way.
     """
     tables = as_party_tables(tables)
     if skew_share is None:
         configured = sources.spark.conf.get(SKEW_SHARE_CONF, None)
         skew_share = float(configured) if configured else None
-    hot_policies: list = []
-    hot_addresses: list = []
+    hot_policies: dict = {}
+    hot_addresses: dict = {}
+    policy_salts = address_salts = 1
     if skew_share:
+        partitions = int(sources.spark.conf.get("spark.sql.shuffle.partitions"))
         raw = union_all([party_rows(sources, t) for t in tables])
         if any(not t.is_log for t in tables):
-            hot_policies = hot_keys(raw.where(F.col("source") == "base"), "policy_id", skew_share)
-        hot_addresses = hot_keys(raw, "address_id", skew_share)
-    rows = qualifying_rows(sources, tables, state, status, flag, hot_policies)
-    with_address = join_address(rows, sources(ADDRESS_TABLE), hot_addresses)
+            hot_policies, n = hot_key_counts(raw.where(F.col("source") == "base"), "policy_id", skew_share)
+            # The inner join drops NULL policy ids before its shuffle.
+            hot_policies.pop(None, None)
+            policy_salts = salt_count(hot_policies, n, partitions)
+        hot_addresses, n = hot_key_counts(raw, "address_id", skew_share)
+        address_salts = salt_count(hot_addresses, n, partitions)
+    rows = qualifying_rows(sources, tables, state, status, flag, list(hot_policies), policy_salts)
+    with_address = join_address(rows, sources(ADDRESS_TABLE), list(hot_addresses), address_salts)
     cols = contact_columns(F.col("role_type"), load_timestamp(load_ts), keep_time)
     if lineage:
         cols += [

@@ -18,6 +18,10 @@ def test_hot_keys_finds_the_dominant_key(spark):
     df = spark.createDataFrame(rows, "k long")
     assert hot_keys(df, "k", share=0.1) == [7]
     assert hot_keys(df, "k", share=0.5) == []
+    from contactmesh.operators.skew import hot_key_counts
+
+    counts, total = hot_key_counts(df, "k", share=0.04)
+    assert counts == {7: 401, None: 50} and total == 1050
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -27,8 +31,9 @@ def test_salted_join_equals_plain_join(spark):
     right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k long, w string")
     for how in ("inner", "left"):
         want = left.join(right, "k", how)
-        got = salted_join(left, right, "k", how, hot=[1], salts=8)
-        assert rows_of(got.select(*want.columns)) == rows_of(want)
+        for hot in ([1], [1, None], [None]):
+            got = salted_join(left, right, "k", how, hot=hot, salts=8)
+            assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
 def test_load_with_salting_equals_plain_load(spark, odd):
@@ -37,3 +42,12 @@ def test_load_with_salting_equals_plain_load(spark, odd):
     assert rows_of(salted) == rows_of(plain)
     plan = salted._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
+
+
+def test_salt_count_follows_the_hottest_key():
+    from contactmesh.operators.skew import salt_count
+
+    assert salt_count({}, 1000, 8) == 1
+    assert salt_count({1: 500}, 1000, 8) == 4
+    assert salt_count({1: 10}, 1000, 8) == 2
+    assert salt_count({1: 10**12}, 3 * 10**12, 10**6) == 4096
