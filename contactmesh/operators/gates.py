@@ -64,10 +64,12 @@ def join_contract(
 
 
 def join_policy_change(
-    log: DataFrame, change: DataFrame, status: int = COMPLETED_CHANGE_STATUS
+    log: DataFrame, change: DataFrame, status: int = COMPLETED_CHANGE_STATUS, hot: Sequence = (), salts: int = 32
 ) -> DataFrame:
-    """Log rows matched to policy changes in the kept status (inner join)."""
-    return log.join(completed_changes(change, status), "policy_chg_id", "inner")
+    """Log rows matched to policy changes in the kept status (inner join);
+    rows of `hot` change ids (a change to a large group contract touches
+    many parties) are spread over `salts` tasks."""
+    return salted_join(log, completed_changes(change, status), "policy_chg_id", "inner", hot, salts)
 
 
 def join_address(party: DataFrame, address: DataFrame, hot: Sequence = (), salts: int = 32) -> DataFrame:

@@ -99,6 +99,8 @@ def qualifying_log_rows(
     tables: Iterable[PartyTable | str],
     status: int = COMPLETED_CHANGE_STATUS,
     flag: str = COMMITTED_FLAG,
+    hot_changes: Sequence = (),
+    salts: int = 32,
 ) -> DataFrame | None:
     """Flagged log rows with a key whose policy change is in the kept status."""
     logs = [t for t in as_party_tables(tables) if t.is_log]
@@ -107,7 +109,9 @@ def qualifying_log_rows(
     rows = union_all([party_rows(sources, t) for t in logs]).where(
         F.col("log_id").isNotNull()
     )
-    return join_policy_change(filter_last_committed(rows, flag), sources(CHANGE_TABLE), status)
+    return join_policy_change(
+        filter_last_committed(rows, flag), sources(CHANGE_TABLE), status, hot_changes, salts
+    )
 
 
 def qualifying_rows(
@@ -118,6 +122,8 @@ def qualifying_rows(
     flag: str = COMMITTED_FLAG,
     hot_policies: Sequence = (),
     salts: int = 32,
+    hot_changes: Sequence = (),
+    change_salts: int = 32,
 ) -> DataFrame:
     """Source rows that a load of `tables` keeps, before any field changes.
 
@@ -129,7 +135,7 @@ def qualifying_rows(
         p
         for p in (
             qualifying_base_rows(sources, tables, state, hot_policies, salts),
-            qualifying_log_rows(sources, tables, status, flag),
+            qualifying_log_rows(sources, tables, status, flag, hot_changes, change_salts),
         )
         if p is not None
     ]
@@ -155,9 +161,9 @@ def contacts(
     columns, for per-table and per-range reports.
 
     With `skew_share` (or the session setting ``contactmesh.skew_share``),
-    policy ids and address ids holding at least that share of the party
-    rows are found first (one pruned, combined count per key column) and
-    salted in the two shuffled joins, with enough buckets to cut the hottest
+    policy ids, policy change ids and address ids holding at least that
+    share of the party rows are found first (one pruned, combined count per key column) and
+    salted in the three shuffled joins, with enough buckets to cut the hottest
     key into pieces of about one average shuffle partition; the rows are the
     same either way.
     """
@@ -167,18 +173,25 @@ def contacts(
         skew_share = float(configured) if configured else None
     hot_policies: dict = {}
     hot_addresses: dict = {}
-    policy_salts = address_salts = 1
+    hot_changes: dict = {}
+    policy_salts = address_salts = change_salts = 1
     if skew_share:
         partitions = int(sources.spark.conf.get("spark.sql.shuffle.partitions"))
         raw = union_all([party_rows(sources, t) for t in tables])
         if any(not t.is_log for t in tables):
             hot_policies, n = hot_key_counts(raw.where(F.col("source") == "base"), "policy_id", skew_share)
-            # The inner join drops NULL policy ids before its shuffle.
+            # Inner joins drop NULL keys before their shuffle.
             hot_policies.pop(None, None)
             policy_salts = salt_count(hot_policies, n, partitions)
+        if any(t.is_log for t in tables):
+            hot_changes, n = hot_key_counts(raw.where(F.col("source") == "log"), "policy_chg_id", skew_share)
+            hot_changes.pop(None, None)
+            change_salts = salt_count(hot_changes, n, partitions)
         hot_addresses, n = hot_key_counts(raw, "address_id", skew_share)
         address_salts = salt_count(hot_addresses, n, partitions)
-    rows = qualifying_rows(sources, tables, state, status, flag, list(hot_policies), policy_salts)
+    rows = qualifying_rows(
+        sources, tables, state, status, flag, list(hot_policies), policy_salts, list(hot_changes), change_salts
+    )
     with_address = join_address(rows, sources(ADDRESS_TABLE), list(hot_addresses), address_salts)
     cols = contact_columns(F.col("role_type"), load_timestamp(load_ts), keep_time)
     if lineage:
