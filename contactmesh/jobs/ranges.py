@@ -48,15 +48,19 @@ def load_report(
     """Load by key range, failing each range that holds a row breaking the
     target schema; append the rows of the other ranges; report every range.
 
-    The per-range health (rows, failed) is one aggregation, checkpointed to
-    the shared folder; the append then keeps rows of healthy ranges with an
-    anti-join against the failed ones.
+    The loaded rows, with their range, are computed once and staged by a
+    checkpoint in the shared folder; the per-range health (rows, failed) is
+    one aggregation over the staged rows, and the append keeps the rows of
+    healthy ranges with an anti-join against the failed ones. The joins of
+    the load therefore run once, not once per step.
     """
     sources = Sources(spark, folder)
     bounds = R.collect_bounds(sources)
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    rows = contacts(sources, PARTY_TABLES, ts, lineage=True).withColumn(
-        "range_id", R.range_id_of(bounds, step)
+    rows = (
+        contacts(sources, PARTY_TABLES, ts, lineage=True)
+        .withColumn("range_id", R.range_id_of(bounds, step))
+        .checkpoint()
     )
     health = R.range_health(rows.drop("range_id"), bounds, step).checkpoint()
     failed = health.where("failed").select("table_name", "range_id")
