@@ -80,9 +80,10 @@ def approx_parties_per_policy(
     count in two combinable steps; large ones a sketch whose register array
     is kept only for those few groups.
     """
+    # Two longs per row, staged once: the load behind `contacts` runs once.
     rows = contacts.where(F.col("policy_id").isNotNull()).select(
         "policy_id", F.xxhash64("role_type", "list_id").alias("party")
-    )
+    ).checkpoint()
     sizes = rows.groupBy("policy_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = sizes.agg(F.sum("n")).collect()[0][0] or 0
     threshold = max(min_large_rows, -(-total // max_large_policies))

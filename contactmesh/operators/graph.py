@@ -100,9 +100,16 @@ def person_clusters(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
     company mailbox) links nobody. Every person appears, singletons too;
     cluster_id is the smallest certi_code of the cluster.
     """
-    people = with_person(contacts).where(F.col("person").isNotNull())
+    # The three columns needed, staged once so the load behind `contacts`
+    # runs once for the values and the persons below.
+    people = (
+        with_person(contacts)
+        .where(F.col("person").isNotNull())
+        .select("person", canonical_mobile("mobile_tel").alias("mobile"), "email")
+        .checkpoint()
+    )
     values = people.select(
-        "person", F.concat(F.lit("m"), canonical_mobile("mobile_tel")).alias("value")
+        "person", F.concat(F.lit("m"), F.col("mobile")).alias("value")
     ).unionByName(people.select("person", F.concat(F.lit("e"), F.col("email")).alias("value")))
     values = values.where(F.col("value").isNotNull()).distinct()
     sizes = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
@@ -126,7 +133,7 @@ def policy_network_components(contacts: DataFrame) -> DataFrame:
     component_id is the smallest policy_id of the component; a contract
     without persons is its own component.
     """
-    rows = with_person(contacts).where(F.col("policy_id").isNotNull())
+    rows = with_person(contacts).where(F.col("policy_id").isNotNull()).select("policy_id", "person").checkpoint()
     policies = rows.select(
         F.concat(F.lit("c"), F.col("policy_id").cast("string")).alias("node"), "policy_id"
     ).distinct()

@@ -70,6 +70,11 @@ def candidate_pairs(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
 
 def pair_features(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
     """One row per candidate pair with its binary agreement features."""
+    # The columns used, staged once so the load behind `contacts` runs once
+    # for the blocks and the profiles.
+    contacts = contacts.select(
+        "certi_code", "name", "mobile_tel", "email", "address_1", "update_time", "scn", "row_id"
+    ).checkpoint()
     pairs = candidate_pairs(contacts, max_persons).groupBy("a", "b").agg(
         F.bool_or(F.col("kind") == "mobile").alias("shares_mobile"),
         F.bool_or(F.col("kind") == "email").alias("shares_email"),
