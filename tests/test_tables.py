@@ -185,3 +185,15 @@ def test_lookup_on_each_kind_of_column(spark, odd, column):
     want = rows.where(F.col(col) == F.lit(value).cast(rows.schema[col].dataType))
     assert got.count() == want.count() > 0
     assert rows_of(got) == rows_of(want)
+
+
+def test_append_contacts_returns_the_count_and_keeps_repeats(spark, sf0001):
+    from contactmesh.operators.lifecycle import append_contacts
+
+    table = fresh_contact_table(spark, "append")
+    rows = contacts(Sources(spark, sf0001), load_ts=TS)
+    n = rows.count()
+    assert append_contacts(rows, table) == n
+    assert append_contacts(rows, table) == n
+    assert read_contacts(spark, table).count() == 2 * n
+    assert rows_of(read_contacts(spark, table).distinct()) == rows_of(rows.distinct())
