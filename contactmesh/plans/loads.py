@@ -46,6 +46,20 @@ from contactmesh.sources.tables import Sources
 
 # Session setting: share of rows above which a join key is salted.
 SKEW_SHARE_CONF = "contactmesh.skew_share"
+# Share used when the session has adaptive skew handling switched off.
+FALLBACK_SKEW_SHARE = 0.01
+
+
+def default_skew_share(spark) -> float | None:
+    """The configured share; else, when adaptive execution or its skew-join
+    split is off, a fallback share so hot keys are still salted; else None
+    (adaptive execution splits skewed join partitions itself)."""
+    configured = spark.conf.get(SKEW_SHARE_CONF, None)
+    if configured:
+        return float(configured)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew_join = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return None if adaptive and skew_join else FALLBACK_SKEW_SHARE
 
 
 def as_party_tables(tables: Iterable[PartyTable | str] | PartyTable | str) -> list[PartyTable]:
@@ -169,8 +183,7 @@ def contacts(
     """
     tables = as_party_tables(tables)
     if skew_share is None:
-        configured = sources.spark.conf.get(SKEW_SHARE_CONF, None)
-        skew_share = float(configured) if configured else None
+        skew_share = default_skew_share(sources.spark)
     hot_policies: dict = {}
     hot_addresses: dict = {}
     hot_changes: dict = {}

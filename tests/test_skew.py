@@ -51,3 +51,18 @@ def test_salt_count_follows_the_hottest_key():
     assert salt_count({1: 500}, 1000, 8) == 4
     assert salt_count({1: 10}, 1000, 8) == 2
     assert salt_count({1: 10**12}, 3 * 10**12, 10**6) == 4096
+
+
+def test_salting_turns_on_without_adaptive_skew_handling(spark, odd):
+    from contactmesh.plans.loads import default_skew_share
+
+    assert default_skew_share(spark) is None
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        assert default_skew_share(spark) == 0.01
+        salted = contacts(Sources(spark, odd), load_ts=TS)
+        assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+        plain = contacts(Sources(spark, odd), load_ts=TS, skew_share=0)
+        assert rows_of(salted) == rows_of(plain)
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
