@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactmesh.plans.loads import party_rows, union_all
+from contactmesh.operators.skew import salted_join, salting_for
+from contactmesh.plans.loads import default_skew_share, party_rows, union_all
 from contactmesh.schema import (
     ADDRESS_TABLE,
     BASE_TABLES,
@@ -40,17 +41,22 @@ def dropped_rows_report(
     Categories in order: null_key, bad_flag (logs), no_gate (no contract or
     policy change with that id, NULL ids included), wrong_state, kept.
     """
-    base = union_all([party_rows(sources, t) for t in BASE_TABLES]).join(
+    share = default_skew_share(sources.spark)
+    base_rows = union_all([party_rows(sources, t) for t in BASE_TABLES])
+    hot, salts = salting_for(base_rows, "policy_id", share, inner=False)
+    base = salted_join(
+        base_rows,
         _gate_summary(select_columns(sources(CONTRACT_TABLE), ["policy_id", "liability_state"]),
                       "policy_id", "liability_state", state),
-        "policy_id",
-        "left",
+        "policy_id", "left", hot, salts,
     )
-    logs = union_all([party_rows(sources, t) for t in LOG_TABLES]).join(
+    log_rows = union_all([party_rows(sources, t) for t in LOG_TABLES])
+    hot, salts = salting_for(log_rows, "policy_chg_id", share, inner=False)
+    logs = salted_join(
+        log_rows,
         _gate_summary(select_columns(sources(CHANGE_TABLE), ["policy_chg_id", "policy_chg_status"]),
                       "policy_chg_id", "policy_chg_status", status),
-        "policy_chg_id",
-        "left",
+        "policy_chg_id", "left", hot, salts,
     )
     cols = ["table_name", "source", "list_id", "log_id", "last_cmt_flg", "kept_code"]
     rows = base.select(*cols).unionByName(logs.select(*cols))

@@ -81,3 +81,15 @@ def salted_join(
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.withColumn(SALT, F.explode(copies))
     return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
+
+
+def salting_for(df: DataFrame, key: str, share: float | None, inner: bool = True) -> tuple[list, int]:
+    """Hot keys of `df` and a salt count for joining on `key`, or no salting
+    when `share` is None. Inner joins ignore NULL keys, outer ones spread them."""
+    if not share:
+        return [], 1
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot, total = hot_key_counts(df, key, share)
+    if inner:
+        hot.pop(None, None)
+    return list(hot), salt_count(hot, total, partitions)

@@ -66,3 +66,17 @@ def test_salting_turns_on_without_adaptive_skew_handling(spark, odd):
         assert rows_of(salted) == rows_of(plain)
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_reports_and_history_agree_with_and_without_salting(spark, odd):
+    from contactmesh.operators.history import as_of_contacts
+    from contactmesh.operators.reports import dropped_rows_report
+
+    src = Sources(spark, odd)
+    plain = (rows_of(dropped_rows_report(src)), rows_of(as_of_contacts(src, "2023-01-01 00:00:00", TS)))
+    spark.conf.set("contactmesh.skew_share", "0.002")
+    try:
+        salted = (rows_of(dropped_rows_report(src)), rows_of(as_of_contacts(src, "2023-01-01 00:00:00", TS)))
+    finally:
+        spark.conf.unset("contactmesh.skew_share")
+    assert salted == plain
