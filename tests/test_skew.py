@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from contactmesh.operators.skew import hot_keys, salted_join
 from contactmesh.plans.loads import contacts
