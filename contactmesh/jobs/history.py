@@ -37,6 +37,13 @@ def contact_snapshot_diff(spark: SparkSession, folder: str, t1: str = DEFAULT_T1
     return H.contact_snapshot_diff(Sources(spark, folder), t1, t2)
 
 
+def contact_history_scd2(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
+    """Type-2 history of contact details: each completed version with the
+    interval in which it was the party's current one."""
+    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    return H.contact_history_scd2(Sources(spark, folder), ts)
+
+
 def contact_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version with its predecessor and the contact fields that changed."""
     return H.contact_change_history(H.log_rows(Sources(spark, folder)))
@@ -149,3 +156,12 @@ FROM w WHERE update_time < prior_max - INTERVAL {lag_days} DAY"""
 
 
 LATE_LOG_ROWS_SQL = late_rows_sql()
+
+
+# Completed versions with their validity interval.
+CONTACT_HISTORY_SCD2_SQL = f"""{contact_select_sql('a.role_type')},
+       a.log_id, a.update_time AS valid_from, a.valid_to, a.valid_to IS NULL AS is_current
+FROM (SELECT v.*, lead(v.update_time) OVER (PARTITION BY v.role_type, v.list_id ORDER BY v.update_time, v.log_id) AS valid_to
+      FROM {_VERSIONS} v JOIN t_policy_change b ON v.policy_chg_id = b.policy_chg_id
+      WHERE b.policy_chg_status = 2 AND v.update_time IS NOT NULL) a
+LEFT JOIN t_address c ON a.address_id = c.address_id"""

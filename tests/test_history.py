@@ -20,6 +20,7 @@ CASES = [
     (J.flag_consistency_report, J.FLAG_CONSISTENCY_SQL),
     (J.duplicate_log_deliveries, J.DUPLICATE_DELIVERIES_SQL),
     (J.late_log_rows, J.LATE_LOG_ROWS_SQL),
+    (J.contact_history_scd2, J.CONTACT_HISTORY_SCD2_SQL),
 ]
 
 
@@ -55,3 +56,15 @@ def test_prior_running_max_matches_window(spark):
     w = Window.partitionBy("grp").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("grp", "id", "t", F.max("t").over(w).alias("prior_max"))
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("t", ["2018-03-01 00:00:00", "2023-01-01 00:00:00"])
+def test_history_slices_are_as_of_snapshots(spark, odd, t):
+    from pyspark.sql import functions as F
+
+    from contactmesh.schema import CONTACT_COLUMNS
+
+    hist = J.contact_history_scd2(spark, odd)
+    at = F.lit(t).cast("timestamp_ntz")
+    valid = hist.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
+    assert rows_of(valid.select(*CONTACT_COLUMNS)) == rows_of(J.as_of_contacts(spark, odd, as_of=t))
