@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contactmesh.operators.checks import check_primary_key, enforce_schema
+from contactmesh.operators.checks import check_primary_key, check_schema, enforce_schema
 from contactmesh.operators.lifecycle import (
     DEFAULT_CONTACT_TABLE,
     as_stored,
@@ -18,7 +19,7 @@ from contactmesh.operators.lifecycle import (
 )
 from contactmesh.plans.loads import contacts
 from contactmesh.schema import CONTACT_COLUMNS, PARTY_TABLES, PartyTable, party_table
-from contactmesh.session import job_load_ts, run_database
+from contactmesh.session import job_load_ts, run_database, run_folder
 from contactmesh.jobs.sql import DEFAULT_LOAD_TS
 from contactmesh.sources.tables import Sources
 
@@ -163,3 +164,36 @@ def contact_rows(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """The rows of a full load, computed without writing them."""
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
     return contacts(Sources(spark, folder), PARTY_TABLES, ts).select(*CONTACT_COLUMNS)
+
+
+def load_run_report(
+    spark: SparkSession,
+    folder: str,
+    load_ts=None,
+    target: str | None = None,
+    run_log: str | None = None,
+) -> DataFrame:
+    """Run a full load and append its summary to a run log.
+
+    The summary has one row per source table: rows appended (observed in
+    the write job), and for the whole run the keys that repeat and the rows
+    that break the target schema, both computed from the written table.
+    The log is an append-only Parquet folder (a fresh one under the shared
+    folder unless given); the whole log is returned.
+    """
+    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    table = target or fresh_contact_table(spark, "run")
+    counts = append_loads(Sources(spark, folder), table, PARTY_TABLES, ts)
+    loaded = read_contacts(spark, table)
+    repeated = check_primary_key(loaded).count()
+    violating = check_schema(loaded).select("role_type", "list_id", "row_id").distinct().count()
+    run_id = uuid.uuid4().hex
+    finished = dt.datetime.now().replace(microsecond=0)
+    rows = [(run_id, ts, finished, t.name, counts[t.name], repeated, violating) for t in PARTY_TABLES]
+    log_path = run_log or run_folder(spark, "runs") + "/load_runs"
+    spark.createDataFrame(
+        rows,
+        "run_id string, load_ts timestamp_ntz, finished_at timestamp_ntz, table_name string, "
+        "rows_loaded bigint, repeated_keys bigint, violating_rows bigint",
+    ).coalesce(1).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
