@@ -80,9 +80,10 @@ class ToxicityGrammar:
         count, negated, aimed, reported, pending = 0, -9, -9, False, None
 
         def settle(kind: str | None = None) -> None:
-            nonlocal pending
-            if pending:
-                sums[kind or pending[0]] += pending[1]
+            nonlocal pending, count
+            if pending and (kind := kind or pending[0]):
+                sums[kind] += pending[1]
+                count += 1
             pending = None
 
         for place, word in enumerate(WORDS.findall((text or "").lower())):
@@ -99,18 +100,15 @@ class ToxicityGrammar:
             elif symbol == REPORT:
                 reported = True
             elif symbol == TARGET:
-                if pending and pending[0] == "plain" and place - pending[2] <= REACH:
+                if pending and pending[0] in ("plain", None) and place - pending[2] <= REACH:
                     settle("aimed")
                 aimed = place
             else:
                 settle()
                 near = place - REACH
                 kind = "negated" if negated >= near else "reported" if reported else "aimed" if aimed >= near else "plain"
-                if symbol == INSULT or kind == "aimed":
-                    count += 1
-                    pending = (kind, weight, place)
-                elif symbol == THREAT:
-                    pending = ("plain", 0.0, place)
+                # A threat is one only when it is aimed at somebody.
+                pending = (None if symbol == THREAT and kind == "plain" else kind, weight, place)
         settle()
         return np.array([*(math.log1p(sums[k]) for k in KINDS), math.log1p(count)])
 
