@@ -11,6 +11,8 @@ import numpy as np
 
 BYTE_BASE, WINDOW_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
+SEGMENT = 1 << 16
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -44,11 +46,17 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, the same wherever the word stands."""
-    up, down = powers(BYTE_BASE, len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of each word, the same wherever the word stands. Works on
+    some tens of kilobytes at a time, which keeps the sums in the cache."""
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + SEGMENT, SEGMENT)))
+    for a, b in zip(cuts, cuts[1:]):
+        low, high = int(starts[a]), int(ends[b - 1])
+        up, down = powers(BYTE_BASE, high - low)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
+        hashes[a:b] = (sums[ends[a:b] - low] - sums[starts[a:b] - low]) * down[starts[a:b] - low]
+    return mix(hashes)
 
 
 def window_hashes(words: np.ndarray, size: int, base: int = WINDOW_BASE) -> np.ndarray:
