@@ -6,14 +6,16 @@ window whose words also stand elsewhere, in another document or the same.
 Equal windows have the same minimiser, the smallest hash among their runs of
 five words, and neighbouring windows mostly share theirs. So each stretch of
 windows with one minimiser travels as one packed string to the partition of
-that minimiser, instead of 35 words for every window. There the strings are
+that minimiser. The string holds eight bytes for each window, its hash, which
+is a third of what the words would take. In the partition the strings are
 sorted by minimiser, their windows are sorted and counted, and only the places
 of repeated windows travel on, to their documents.
 
 Before anything travels, each block of text sorts its own windows. What repeats
 inside the block is settled there, and one of the equal windows goes on to meet
 other blocks; a passage that a third of all documents share reaches its
-partition once for each block. Windows are told apart by two 64-bit hashes.
+partition once for each block. Windows are told apart by two 64-bit hashes, in
+a partition by the window's and the minimiser's.
 
 Defined cases: a NULL text has no words; a document shorter than a window keeps
 all its words; repeated rows repeat each other's windows, so they lose them
@@ -31,17 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contactmesh.llm.hashing import mix, window_hashes, word_bounds, word_hashes
+from contactmesh.llm.hashing import WINDOW_BASE, mix, window_hashes, word_bounds, word_hashes
 
 WINDOW = 35
 MINIMISER = 5
 BLOCK_BYTES = 4_000_000
 BLOCK_ROWS = 20_000
 
-SECOND_BASE = 0xA24BAED4963EE407
+FIRST_BASE, SECOND_BASE = WINDOW_BASE, 0xA24BAED4963EE407
 
-TRAVELLING = "bucket long, doc_id long, version long, start int, stop int, words binary"
-KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+TRAVELLING = "bucket long, doc_id long, version int, start int, stop int, windows binary"
+KINDS = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
 
 
 def _rows(*columns: object) -> pa.RecordBatch:
@@ -63,17 +65,17 @@ class Block:
         last = self.first[self.text + 1]
         self.at = np.flatnonzero(np.arange(len(self.text)) + window <= last)
 
-    def repeated(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each window: whether it repeats here, and whether it is the first."""
-        one = window_hashes(self.hashes, window)[self.at]
-        two = window_hashes(self.hashes, window, SECOND_BASE)[self.at]
-        order = np.argsort(one, kind="stable")
-        same = np.zeros(len(order) + 1, bool)
-        a, b = order[1:], order[:-1]
-        same[1:-1] = (one[a] == one[b]) & (two[a] == two[b])
-        again, first = np.zeros(len(order), bool), np.zeros(len(order), bool)
-        again[order], first[order] = same[1:] | same[:-1], ~same[:-1]
-        return again, first
+
+def _repeats(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, given by two hashes: whether it repeats, and whether it
+    is the first of its kind."""
+    order = np.argsort(one, kind="stable")
+    same = np.zeros(len(order) + 1, bool)
+    a, b = order[1:], order[:-1]
+    same[1:-1] = (one[a] == one[b]) & (two[a] == two[b])
+    again, first = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    again[order], first[order] = same[1:] | same[:-1], ~same[:-1]
+    return again, first
 
 
 def _minimisers(hashes: np.ndarray, window: int, size: int) -> np.ndarray:
@@ -94,12 +96,11 @@ def _stretches(keys: list[np.ndarray], at: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([[0], cut]), np.concatenate([cut, [len(at)]]) - 1
 
 
-def _places(block: Block, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first and last window start, counted in the text, of stretches."""
-    at = block.at[chosen]
-    a, b = _stretches([block.text[at]], at)
-    text = block.text[at[a]]
-    return text, at[a] - block.first[text], at[b] - block.first[text]
+def _packed(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """Binary strings with the values from each first to each last index; one
+    begins where the one before ends."""
+    ends = np.append(first, last[-1:] + 1).astype(np.int32) * 8
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
 def _send(docs: list[tuple], window: int, size: int) -> Iterator[pa.RecordBatch]:
@@ -107,31 +108,37 @@ def _send(docs: list[tuple], window: int, size: int) -> Iterator[pa.RecordBatch]
     block = Block(texts, window)
     if not len(block.at):
         return
-    ids, versions = np.array([x if x is not None else 0 for x in ids], np.int64), np.array(versions, np.int64)
-    again, first = block.repeated(window)
-    text, start, stop = _places(block, again)
-    yield _rows(mix(versions.astype(np.uint64)).view(np.int64)[text], ids[text], versions[text], start, stop, [None] * len(text))
+    ids, versions = np.array(ids, np.int64), np.array(versions, np.int32)
+    one, two = (window_hashes(block.hashes, window, base)[block.at] for base in (FIRST_BASE, SECOND_BASE))
+    again, first = _repeats(one, two)
+    at = block.at[again]
+    a, b = _stretches([block.text[at]], at)
+    text = block.text[at[a]]
+    start, stop = at[a] - block.first[text], at[b] - block.first[text]
+    yield _rows(mix(at[a].astype(np.uint64)).view(np.int64), ids[text], versions[text], start, stop, [None] * len(text))
     at = block.at[first]
-    least = _minimisers(block.hashes, window, size)[at]
-    a, b = _stretches([block.text[at], least.view(np.int64)], at)
-    text, begin, end = block.text[at[a]], block.starts[at[a]], block.ends[at[b] + window - 1]
-    packed = [block.data[i:j] for i, j in zip(begin.tolist(), end.tolist())]
-    for i in range(0, len(packed), BLOCK_ROWS):
-        part = slice(i, i + BLOCK_ROWS)
-        where = text[part]
-        start = (at[a[part]] - block.first[where]).astype(np.int32)
-        yield _rows(least[a[part]].view(np.int64), ids[where], versions[where], start, [None] * len(where), packed[part])
-
-
-def _count(rows: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
-    settled = rows.filter(rows["words"].is_null())
+    least = _minimisers(block.hashes, window, size)[at].view(np.int64)
+    a, b = _stretches([block.text[at], least], at)
+    text = block.text[at[a]]
+    windows = _packed(one[first], a, b)
+    yield _rows(least[a], ids[text], versions[text], at[a] - block.first[text], [None] * len(a), windows)
+
+
+def _count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    settled = rows.filter(rows["windows"].is_null())
     yield from settled.to_batches()
-    rows = rows.filter(rows["words"].is_valid())
-    if rows.num_rows:
-        block = Block(rows["words"].to_pylist(), window)
-        text, start, stop = _places(block, block.repeated(window)[0])
-        ids, versions, begin = (rows[c].to_numpy()[text] for c in ("doc_id", "version", "start"))
-        yield _rows(np.zeros(len(text), np.int64), ids, versions, begin + start, begin + stop, [None] * len(text))
+    rows = rows.filter(rows["windows"].is_valid())
+    if not rows.num_rows:
+        return
+    strings = rows["windows"].to_pylist()
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings)) // 8
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + rows["start"].to_numpy()[owner]
+    again, _ = _repeats(np.frombuffer(b"".join(strings), np.uint64), rows["bucket"].to_numpy()[owner])
+    place, owner = place[again], owner[again]
+    a, b = _stretches([owner], place)
+    ids, versions = (rows[c].to_numpy()[owner[a]] for c in ("doc_id", "version"))
+    yield _rows(np.zeros(len(a), np.int64), ids, versions, place[a], place[b], [None] * len(a))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = MINIMISER) -> DataFrame:
@@ -162,10 +169,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = MINIMISE
             buckets = rows["bucket"].to_numpy()
             whole = int(np.searchsorted(buckets, buckets[-1]))  # the last may go on
             if whole:
-                yield from _count(rows.slice(0, whole), window)
+                yield from _count(rows.slice(0, whole))
                 held = rows.slice(whole).to_batches()
         if held:
-            yield from _count(pa.Table.from_batches(held), window)
+            yield from _count(pa.Table.from_batches(held))
 
     texts = docs.select("doc_id", "version", F.col("text").cast("binary").alias("text"))
     sent = texts.mapInArrow(send, TRAVELLING).repartition("bucket").sortWithinPartitions("bucket")
@@ -198,7 +205,7 @@ def _remover(window: int):
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """`docs` with n_words, n_removed and kept, the words that stay joined by
     single spaces. Windows are judged on the input, not on what is left."""
-    keyed = docs.drop("n_words", "n_removed", "kept").withColumn("_version", F.xxhash64("text"))
+    keyed = docs.drop("n_words", "n_removed", "kept").withColumn("_version", F.hash("text"))
     keyed = keyed.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
     found = repeated_windows(keyed.select(F.col("_id").alias("doc_id"), F.col("_version").alias("version"), "text"), window)
     places = found.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
