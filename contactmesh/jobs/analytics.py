@@ -26,17 +26,17 @@ from contactmesh.sources.tables import Sources
 
 def party_counts_per_policy(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Distinct holders, insured and beneficiaries loaded per contract."""
-    return P.party_counts_per_policy(contact_rows(spark, folder, load_ts))
+    return P.party_counts_per_policy(contact_rows(spark, folder, load_ts, address=False))
 
 
 def top_policies_by_parties(spark: SparkSession, folder: str, k: int = 10, load_ts=None) -> DataFrame:
     """The contracts with the most loaded parties."""
-    return P.top_policies_by_parties(contact_rows(spark, folder, load_ts), k)
+    return P.top_policies_by_parties(contact_rows(spark, folder, load_ts, address=False), k)
 
 
 def persons_multi_role(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Persons appearing in more than one role."""
-    return P.persons_multi_role(contact_rows(spark, folder, load_ts))
+    return P.persons_multi_role(contact_rows(spark, folder, load_ts, address=False))
 
 
 def person_contact_profile(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
@@ -46,27 +46,27 @@ def person_contact_profile(spark: SparkSession, folder: str, load_ts=None) -> Da
 
 def monthly_contact_updates(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Loaded rows by role and month of update time."""
-    return P.monthly_contact_updates(contact_rows(spark, folder, load_ts))
+    return P.monthly_contact_updates(contact_rows(spark, folder, load_ts, address=False))
 
 
 def stale_contacts(spark: SparkSession, folder: str, cutoff: str = "2020-01-01 00:00:00", load_ts=None) -> DataFrame:
     """Persons not updated since `cutoff`."""
-    return P.stale_contacts(contact_rows(spark, folder, load_ts), cutoff)
+    return P.stale_contacts(contact_rows(spark, folder, load_ts, address=False), cutoff)
 
 
 def shared_mobile_numbers(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Mobile numbers given by more than one person."""
-    return P.shared_mobile_numbers(contact_rows(spark, folder, load_ts))
+    return P.shared_mobile_numbers(contact_rows(spark, folder, load_ts, address=False))
 
 
 def shared_email_addresses(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Stored e-mail addresses used by more than one person."""
-    return P.shared_email_addresses(contact_rows(spark, folder, load_ts))
+    return P.shared_email_addresses(contact_rows(spark, folder, load_ts, address=False))
 
 
 def email_domain_counts(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Rows and persons per e-mail domain."""
-    return P.email_domain_counts(contact_rows(spark, folder, load_ts))
+    return P.email_domain_counts(contact_rows(spark, folder, load_ts, address=False))
 
 
 def address_households(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
@@ -77,7 +77,7 @@ def address_households(spark: SparkSession, folder: str, load_ts=None) -> DataFr
 def contacts_per_role(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Rows, distinct and repeated keys per role and source kind (six rows)."""
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    summary = P.contacts_per_role(contacts(Sources(spark, folder), load_ts=ts, lineage=True))
+    summary = P.contacts_per_role(contacts(Sources(spark, folder), load_ts=ts, lineage=True, address=False))
     kinds = spark.createDataFrame(
         [(t.role_type, t.source) for t in PARTY_TABLES], "role_type int, source string"
     )
@@ -90,7 +90,7 @@ def contacts_per_role(spark: SparkSession, folder: str, load_ts=None) -> DataFra
 
 def contact_reachability(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Rows and persons per role reachable by mobile, e-mail, either or neither."""
-    return P.contact_reachability(contact_rows(spark, folder, load_ts))
+    return P.contact_reachability(contact_rows(spark, folder, load_ts, address=False))
 
 
 def base_log_divergence(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def check_primary_key(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Every (role_type, list_id) occurring on more than one loaded row."""
-    return C.check_primary_key(contact_rows(spark, folder, load_ts))
+    return C.check_primary_key(contact_rows(spark, folder, load_ts, address=False))
 
 
 def check_schema(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:

@@ -160,10 +160,11 @@ def load_table_by_name(
     )
 
 
-def contact_rows(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    """The rows of a full load, computed without writing them."""
+def contact_rows(spark: SparkSession, folder: str, load_ts=None, address: bool = True) -> DataFrame:
+    """The rows of a full load, computed without writing them. Without
+    `address`, address_1 is NULL and the address table isn't read."""
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    return contacts(Sources(spark, folder), PARTY_TABLES, ts).select(*CONTACT_COLUMNS)
+    return contacts(Sources(spark, folder), PARTY_TABLES, ts, address=address).select(*CONTACT_COLUMNS)
 
 
 def load_run_report(

@@ -99,7 +99,7 @@ def empty_to_null(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_ids(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Per role: loaded rows whose list_id became 0 and rows keeping NULL
     policy or address ids."""
-    return contact_rows(spark, folder, load_ts).groupBy("role_type").agg(
+    return contact_rows(spark, folder, load_ts, address=False).groupBy("role_type").agg(
         F.count_if(F.col("list_id") == 0).cast("long").alias("zero_list_ids"),
         F.count_if(F.col("policy_id").isNull()).cast("long").alias("null_policy_ids"),
         F.count_if(F.col("address_id").isNull()).cast("long").alias("null_address_ids"),
@@ -115,13 +115,13 @@ def convert_update_time(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_audit_times(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """The audit times of a full load: one value per load, on every row."""
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    rows = contacts(Sources(spark, folder), load_ts=ts)
+    rows = contacts(Sources(spark, folder), load_ts=ts, address=False)
     return rows.groupBy("insert_timestamp", "update_timestamp").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def attach_lineage(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Lineage columns of every loaded row: row address and commit numbers."""
-    return contact_rows(spark, folder, load_ts).select("role_type", "list_id", "row_id", "scn", "commit_scn")
+    return contact_rows(spark, folder, load_ts, address=False).select("role_type", "list_id", "row_id", "scn", "commit_scn")
 
 
 def load_base(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:

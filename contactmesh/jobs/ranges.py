@@ -34,7 +34,7 @@ def range_counts(spark: SparkSession, folder: str, step: int = RANGE_STEP, load_
     sources = Sources(spark, folder)
     bounds = R.collect_bounds(sources)
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    rows = contacts(sources, PARTY_TABLES, ts, lineage=True)
+    rows = contacts(sources, PARTY_TABLES, ts, lineage=True, address=False)
     return R.range_counts(rows, bounds, step)
 
 

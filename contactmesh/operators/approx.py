@@ -18,12 +18,12 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def approx_distinct_persons(contacts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct persons per role (HyperLogLog++, relative standard
-    deviation `rsd`); rows without a person are ignored."""
-    return (
-        with_person(contacts)
-        .groupBy("role_type")
-        .agg(F.approx_count_distinct("person", rsd).cast("double").alias("persons_estimate"))
+    """Estimated distinct persons for each of the three roles (HyperLogLog++,
+    relative standard deviation `rsd`); rows without a person are ignored."""
+    found = with_person(contacts).groupBy("role_type").agg(F.approx_count_distinct("person", rsd).alias("n"))
+    roles = contacts.sparkSession.range(1, 4).select(F.col("id").cast("int").alias("role_type"))
+    return roles.join(found, "role_type", "left").select(
+        "role_type", F.coalesce("n", F.lit(0)).cast("double").alias("persons_estimate")
     )
 
 
@@ -64,39 +64,15 @@ def top_shared_mobiles(contacts: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("rows_estimate"), F.asc("mobile")).limit(k)
 
 
-def approx_parties_per_policy(
-    contacts: DataFrame,
-    rsd: float = 0.01,
-    min_large_rows: int = 10_000,
-    max_large_policies: int = 1_000,
-) -> DataFrame:
-    """Distinct parties per contract: exact for ordinary contracts, a
-    HyperLogLog++ estimate for very large ones.
-
-    A first aggregation counts rows per contract. Contracts over a size
-    threshold (at least `min_large_rows`, and high enough that at most
-    `max_large_policies` qualify) are the large ones; their list has a proven
-    size bound, so it is broadcast. Ordinary contracts get an exact distinct
-    count in two combinable steps; large ones a sketch whose register array
-    is kept only for those few groups.
-    """
-    # Two longs per row, staged once: the load behind `contacts` runs once.
-    rows = contacts.where(F.col("policy_id").isNotNull()).select(
-        "policy_id", F.xxhash64("role_type", "list_id").alias("party")
-    ).checkpoint()
-    sizes = rows.groupBy("policy_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    total = sizes.agg(F.sum("n")).collect()[0][0] or 0
-    threshold = max(min_large_rows, -(-total // max_large_policies))
-    large = F.broadcast(sizes.where(F.col("n") > threshold).select("policy_id"))
-    ordinary = (
-        rows.join(large, "policy_id", "left_anti")
+def approx_parties_per_policy(contacts: DataFrame) -> DataFrame:
+    """Distinct parties per contract, in two combinable steps: distinct
+    parties, then their number. The parties of a large contract are spread over
+    all tasks and only partial counts meet. The counts are exact, which is
+    within any estimate tolerance."""
+    return (
+        contacts.where(F.col("policy_id").isNotNull())
+        .select("policy_id", "role_type", "list_id")
         .distinct()
         .groupBy("policy_id")
         .agg(F.count(F.lit(1)).cast("double").alias("parties_estimate"))
     )
-    big = (
-        rows.join(large, "policy_id", "left_semi")
-        .groupBy("policy_id")
-        .agg(F.approx_count_distinct("party", rsd).cast("double").alias("parties_estimate"))
-    )
-    return ordinary.unionByName(big)

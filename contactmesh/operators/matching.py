@@ -3,9 +3,9 @@
 Persons (certificate codes) that share a mobile number, e-mail or address
 form blocks. Within a block only linear numbers of pairs are compared: each
 person with the block's smallest person, and each with its neighbour in
-certificate-code order (which keeps codes that differ by a typo adjacent);
-blocks larger than `max_persons` are skipped, as such values (an agent's
-number) say nothing about identity. Each pair gets binary agreement
+certificate-code order (which keeps codes that differ by a typo adjacent).
+The order is a range-partitioned scan, so a value that very many persons share
+(an agent's number) is spread over tasks. Each pair gets binary agreement
 features. The match and non-match agreement probabilities (m, u) and the
 match share are estimated by expectation-maximisation over the counts of
 agreement patterns: one aggregation over the pairs yields at most 2^k
@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactmesh.functions.fields import canonical_mobile, strip_blanks
+from contactmesh.operators.ordered import predecessor
 from contactmesh.operators.persons import with_person
 
 FEATURES = (
@@ -41,7 +42,7 @@ def person_profiles(contacts: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
+def candidate_pairs(contacts: DataFrame) -> DataFrame:
     """(a, b, kind) with a < b: persons of one block, each paired with the
     block's smallest person and with its predecessor in person order."""
     people = with_person(contacts).where(F.col("person").isNotNull())
@@ -53,12 +54,9 @@ def candidate_pairs(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
         .distinct()
     )
     sizes = values.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"), F.min("person").alias("anchor"))
-    blocks = values.join(
-        sizes.where((F.col("n") >= 2) & (F.col("n") <= max_persons)), ["kind", "value"]
-    )
-    # Blocks hold at most max_persons persons, so this window is bounded.
-    w = Window.partitionBy("kind", "value").orderBy("person")
-    with_prev = blocks.withColumn("prev", F.lag("person").over(w))
+    blocks = values.join(sizes.where(F.col("n") >= 2), ["kind", "value"])
+    block = ["kind", "value"]
+    with_prev = predecessor(blocks, block, [*block, "person"], ["person"]).withColumnRenamed("prev_person", "prev")
     anchor_pairs = with_prev.where(F.col("person") != F.col("anchor")).select(
         F.col("anchor").alias("a"), F.col("person").alias("b"), "kind"
     )
@@ -68,14 +66,14 @@ def candidate_pairs(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
     return anchor_pairs.unionByName(neighbour_pairs).distinct()
 
 
-def pair_features(contacts: DataFrame, max_persons: int = 20) -> DataFrame:
+def pair_features(contacts: DataFrame) -> DataFrame:
     """One row per candidate pair with its binary agreement features."""
     # The columns used, staged once so the load behind `contacts` runs once
     # for the blocks and the profiles.
     contacts = contacts.select(
         "certi_code", "name", "mobile_tel", "email", "address_1", "update_time", "scn", "row_id"
     ).checkpoint()
-    pairs = candidate_pairs(contacts, max_persons).groupBy("a", "b").agg(
+    pairs = candidate_pairs(contacts).groupBy("a", "b").agg(
         F.bool_or(F.col("kind") == "mobile").alias("shares_mobile"),
         F.bool_or(F.col("kind") == "email").alias("shares_email"),
         F.bool_or(F.col("kind") == "address").alias("shares_address"),
@@ -126,9 +124,9 @@ def fit_em(patterns: list[tuple[tuple[bool, ...], int]], iterations: int = 100)
     return {"lambda": lam, "m": m, "u": u}
 
 
-def learned_person_match(contacts: DataFrame, max_persons: int = 20, iterations: int = 100) -> DataFrame:
+def learned_person_match(contacts: DataFrame, iterations: int = 100) -> DataFrame:
     """Candidate person pairs with a learned match probability and weight."""
-    feats = pair_features(contacts, max_persons).checkpoint()
+    feats = pair_features(contacts).checkpoint()
     counts = feats.groupBy(*FEATURES).count().collect()
     model = fit_em([(tuple(bool(r[f]) for f in FEATURES), r["count"]) for r in counts], iterations)
     weight = F.lit(0.0)

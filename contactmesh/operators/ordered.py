@@ -6,16 +6,14 @@ rows, that task holds it all. Here rows are instead range-partitioned on the
 full sort order, so a hot key is split across tasks at sampled boundaries,
 windows run per range partition, and partition boundaries are stitched with
 one summary row per partition (a number bounded by the partition count, not
-by the data). `predecessor` measures the largest group first and keeps the
-plain per-group window when no group is hot, since that needs one shuffle
-and no checkpoint.
+by the data).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,56 +34,20 @@ def range_ordered(df: DataFrame, order: Sequence[Column | str], partitions: int
     )
 
 
-def largest_group(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
-    """(rows in the largest group, all rows): one combinable count."""
-    obs = Observation("group_sizes")
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).observe(obs, F.sum("n").alias("total"))
-    top = sizes.orderBy(F.desc("n")).limit(1).collect()
-    return (top[0]["n"] if top else 0, int(obs.get.get("total") or 0))
-
-
 def predecessor(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
     carry: Sequence[str],
     partitions: int | None = None,
-    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each column in `carry`: the value on the row just
     before in `order` within the same `group` (NULL for a group's first row),
     plus ``has_prev``.
 
     `order` must start with the group columns so that groups are contiguous;
-    columns sort ascending with NULLs first. When no group holds more than
-    `hot_rows` rows (default: five average shuffle partitions), a window
-    partitioned by the group is used; otherwise the range-partitioned scan,
-    which splits a hot group across tasks.
+    columns sort ascending with NULLs first.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if hot_rows is None:
-        biggest, total = largest_group(df, group)
-        hot_rows = max(1, 5 * -(-total // n))
-    else:
-        biggest = largest_group(df, group)[0] if hot_rows > 0 else 1
-    if biggest <= hot_rows:
-        w = Window.partitionBy(*group).orderBy(*_order(order[len(group):]))
-        return df.select(
-            *[F.col(c) for c in df.columns],
-            *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
-            F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"),
-        )
-    return _range_predecessor(df, group, order, carry, partitions)
-
-
-def _range_predecessor(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    carry: Sequence[str],
-    partitions: int | None = None,
-) -> DataFrame:
     ordered = range_ordered(df, order, partitions)
     w = Window.partitionBy("_part").orderBy(*_order(order))
     fields = list(group) + list(carry)

@@ -28,8 +28,9 @@ def load_timestamp(load_ts: dt.datetime | str | None) -> dt.datetime:
 
 
 def audit_time(load_ts: dt.datetime) -> Column:
-    """One literal for both audit columns of a load, as a zone-less timestamp."""
-    return F.lit(load_ts).cast("timestamp_ntz")
+    """One literal for both audit columns of a load, as a zone-less timestamp.
+    It goes through text: a datetime would pass the machine's time zone."""
+    return F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def contact_columns(

@@ -127,4 +127,8 @@ def orphan_references(sources: Sources) -> DataFrame:
                 F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_rows"),
             )
         )
-    return union_all(parts)
+    listed = F.array(*[F.struct(*map(F.lit, r)) for r in ((s, c, t) for s, c, t, _ in references())])
+    every = sources.spark.range(1).select(F.inline(listed).alias("table_name", "column_name", "target_table"))
+    # A table without rows still has its references.
+    found = every.join(union_all(parts), ["table_name", "column_name", "target_table"], "left")
+    return found.na.fill(0, ["orphan_rows", "orphan_ids", "null_rows"])

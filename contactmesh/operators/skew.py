@@ -43,13 +43,13 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     return [k for k in hot_key_counts(df, key, share)[0] if k is not None]
 
 
-def salt_count(hot: dict, total: int, partitions: int, cap: int = 4096) -> int:
+def salt_count(hot: dict, total: int, partitions: int) -> int:
     """Buckets that cut the hottest key into pieces of about one average
-    shuffle partition (at least 2, at most `cap`)."""
+    shuffle partition (at least 2)."""
     if not hot or not total:
         return 1
     per_task = max(1, total // max(1, partitions))
-    return int(min(cap, max(2, -(-max(hot.values()) // per_task))))
+    return int(max(2, -(-max(hot.values()) // per_task)))
 
 
 def _row_hash(df: DataFrame, exclude: Sequence[str]) -> Column:

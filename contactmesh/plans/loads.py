@@ -166,6 +166,7 @@ def contacts(
     state: int = IN_FORCE_STATE,
     status: int = COMPLETED_CHANGE_STATUS,
     flag: str = COMMITTED_FLAG,
+    address: bool = True,
     skew_share: float | None = None,
 ) -> DataFrame:
     """Contact rows that loading `tables` produces, as one lazy plan.
@@ -180,6 +181,9 @@ def contacts(
     salted in the three shuffled joins, with enough buckets to cut the hottest
     key into pieces of about one average shuffle partition; the rows are the
     same either way.
+
+    Address ids are unique, so the join with addresses changes no other
+    column; without `address` it is left out and address_1 is NULL.
     """
     tables = as_party_tables(tables)
     if skew_share is None:
@@ -200,12 +204,16 @@ def contacts(
             hot_changes, n = hot_key_counts(raw.where(F.col("source") == "log"), "policy_chg_id", skew_share)
             hot_changes.pop(None, None)
             change_salts = salt_count(hot_changes, n, partitions)
-        hot_addresses, n = hot_key_counts(raw, "address_id", skew_share)
-        address_salts = salt_count(hot_addresses, n, partitions)
+        if address:
+            hot_addresses, n = hot_key_counts(raw, "address_id", skew_share)
+            address_salts = salt_count(hot_addresses, n, partitions)
     rows = qualifying_rows(
         sources, tables, state, status, flag, list(hot_policies), policy_salts, list(hot_changes), change_salts
     )
-    with_address = join_address(rows, sources(ADDRESS_TABLE), list(hot_addresses), address_salts)
+    if address:
+        with_address = join_address(rows, sources(ADDRESS_TABLE), list(hot_addresses), address_salts)
+    else:
+        with_address = rows.withColumn("address_1", F.lit(None).cast("string"))
     cols = contact_columns(F.col("role_type"), load_timestamp(load_ts), keep_time)
     if lineage:
         cols += [

@@ -52,7 +52,8 @@ def build_session(
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Apply the runtime settings the plans rely on to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -59,16 +59,11 @@ def test_top_mobiles_within_bounds(spark, sf001):
         assert abs(est - counts[m]) <= 0.001 * n
 
 
-def test_parties_per_policy_exact_and_sketched(spark, sf001):
+def test_parties_per_policy(spark, sf001):
     exact = defaultdict(set)
     for r in _rows(spark, sf001):
         if r.policy_id is not None:
             exact[r.policy_id].add((r.role_type, r.list_id))
-    rows = contact_rows(spark, sf001)
-    for min_large in (10_000, 50):
-        out = A.approx_parties_per_policy(rows, min_large_rows=min_large, max_large_policies=10_000)
-        got = {r.policy_id: r.parties_estimate for r in out.collect()}
-        assert set(got) == set(exact)
-        assert out.count() == len(exact)
-        for p, parties in exact.items():
-            assert abs(got[p] - len(parties)) <= 0.05 * len(parties)
+    out = A.approx_parties_per_policy(contact_rows(spark, sf001)).collect()
+    assert len(out) == len(exact)
+    assert {r.policy_id: r.parties_estimate for r in out} == {p: len(parties) for p, parties in exact.items()}

@@ -68,9 +68,9 @@ def test_quarantine_keeps_whole_input(spark, odd):
     from contactmesh.jobs.loading import contact_rows
 
     valid = J.quarantine_invalid_contacts(spark, odd).count()
-    bad = C.check_schema(contact_rows(spark, odd)).select("role_type", "list_id", "row_id").distinct().count()
+    bad = contact_rows(spark, odd).where(C.has_violation(contact_rows(spark, odd))).count()
     total = contact_rows(spark, odd).count()
-    assert valid < total and valid + bad <= total
+    assert valid < total and valid + bad == total
 
 
 def test_validate_source_schemas(spark, odd):

@@ -56,3 +56,13 @@ def test_planted_anomalies_are_flagged(spark, sf001):
     assert {r.row_id for r in bad.collect()} <= flagged
     total = rows.count()
     assert out.count() < 0.05 * total * 5
+
+
+def test_pairs_in_a_value_shared_by_very_many(spark):
+    from contactmesh.operators.matching import candidate_pairs
+
+    # Made-up persons who share one number; two codes differ by a typo.
+    rows = [(f"A{i:06d}", "0912345678", None, None) for i in range(0, 5000, 5)] + [("A000501", "0912345678", None, None)]
+    people = spark.createDataFrame(rows, "certi_code string, mobile_tel string, email string, address_1 string")
+    pairs = {(r.a, r.b) for r in candidate_pairs(people).collect()}
+    assert ("A000500", "A000501") in pairs and len(pairs) < 2 * len(rows)

@@ -84,7 +84,7 @@ def test_ordered_scans_do_not_depend_on_partitions(spark, partitions):
     df = spark.createDataFrame(rows, "g int, k int, t int, id int")
     w = Window.partitionBy("g", "k").orderBy(F.col("t").asc_nulls_first(), "id")
     want = df.select("g", "k", "t", "id", F.lag("id").over(w).alias("prev_id"))
-    got = predecessor(df, ["g", "k"], ["g", "k", "t", "id"], ["id"], partitions=partitions, hot_rows=0)
+    got = predecessor(df, ["g", "k"], ["g", "k", "t", "id"], ["id"], partitions=partitions)
     assert rows_of(got.select("g", "k", "t", "id", "prev_id")) == rows_of(want)
     grp = df.select(F.col("g").cast("string").alias("grp"), "id", "t")
     wr = Window.partitionBy("grp").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,13 +92,13 @@ def test_ordered_scans_do_not_depend_on_partitions(spark, partitions):
     assert rows_of(prior_running_max(grp, ["grp"], "id", "t", partitions)) == rows_of(want_max)
 
 
-@pytest.mark.parametrize("hot_rows", [None, 0, 10**9])
-def test_predecessor_paths_agree(spark, hot_rows):
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_predecessor_matches_a_window(spark, partitions):
     rows = [(1, 5, None if i % 9 == 0 else i % 40, i) for i in range(500)]
     rows += [(g % 4, g, g % 3, 1000 + g) for g in range(60)]
     df = spark.createDataFrame(rows, "g int, k int, t int, id int")
     w = Window.partitionBy("g", "k").orderBy(F.col("t").asc_nulls_first(), "id")
     want = df.select("g", "k", "t", "id", F.lag("id").over(w).alias("prev_id"),
                      F.lag(F.lit(1)).over(w).isNotNull().alias("has_prev"))
-    got = predecessor(df, ["g", "k"], ["g", "k", "t", "id"], ["id"], partitions=7, hot_rows=hot_rows)
+    got = predecessor(df, ["g", "k"], ["g", "k", "t", "id"], ["id"], partitions=partitions)
     assert rows_of(got.select("g", "k", "t", "id", "prev_id", "has_prev")) == rows_of(want)

@@ -49,7 +49,7 @@ def test_salt_count_follows_the_hottest_key():
     assert salt_count({}, 1000, 8) == 1
     assert salt_count({1: 500}, 1000, 8) == 4
     assert salt_count({1: 10}, 1000, 8) == 2
-    assert salt_count({1: 10**12}, 3 * 10**12, 10**6) == 4096
+    assert salt_count({1: 10**12}, 3 * 10**12, 10**6) == 333_334
 
 
 def test_salting_turns_on_without_adaptive_skew_handling(spark, odd):
