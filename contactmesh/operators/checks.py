@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contactmesh.functions.fields import has_outer_blank, utf8_length
 from contactmesh.schema import BYTE_LIMITS, NOT_NULL_COLUMNS, PRIMARY_KEY
+from contactmesh.session import run_folder
 
 QUALITY_COLUMNS = ("name", "certi_code", "mobile_tel", "email", "address_1")
 
@@ -92,7 +93,11 @@ def enforce_schema(df: DataFrame) -> DataFrame:
 
 
 def check_primary_key(df: DataFrame, keys=PRIMARY_KEY, enforce: bool = False) -> DataFrame:
-    """Keys occurring on two or more rows, with their number of rows."""
+    """Keys occurring on two or more rows, with their number of rows.
+
+    With `enforce`, repeated keys are written to a new folder under the shared
+    folder, which the exception names.
+    """
     out = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -104,7 +109,9 @@ def check_primary_key(df: DataFrame, keys=PRIMARY_KEY, enforce: bool = False) ->
         )
     )
     if enforce and not out.isEmpty():
-        raise ConstraintViolation("primary key (role_type, list_id) repeats")
+        report = run_folder(df.sparkSession, "repeated_keys")
+        out.write.parquet(report)
+        raise ConstraintViolation(f"primary key (role_type, list_id) repeats; keys are in {report}")
     return out
 
 

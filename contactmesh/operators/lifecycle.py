@@ -109,29 +109,30 @@ def append_contacts(
 def replace_contacts(df: DataFrame, table: str = DEFAULT_CONTACT_TABLE, name: str = "replace") -> int:
     """Replace the table's rows with `df` in one write job.
 
-    Dynamic partition overwrite stages the new files and swaps each role's
-    partition at commit; role partitions absent from `df` are dropped after
-    the commit. The old content stays readable until the write commits.
+    Dynamic partition overwrite stages the new files and swaps each partition
+    at commit; partitions (roles, or their key buckets) without a row in `df`
+    are dropped after it. The old content stays readable until the write commits.
     """
     spark = df.sparkSession
     observation = Observation(name)
-    observed = df.select(*CONTACT_COLUMNS).observe(
+    stored = as_stored(df.select(*CONTACT_COLUMNS), table)
+    parts = [F.concat(F.lit(f"{c}="), F.col(c)) for c in ("role_type", BUCKET_COLUMN) if c in stored.columns]
+    observed = stored.observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
-        F.collect_set("role_type").alias("roles"),
+        F.collect_set(F.concat_ws("/", *parts)).alias("partitions"),
     )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        as_stored(observed, table).write.insertInto(table, overwrite=True)
+        observed.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     result = observation.get
-    written = {int(r) for r in result["roles"]}
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        role = int(row[0].split("/")[0].split("=", 1)[1])
-        if role not in written:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (role_type={role})")
+    stale = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()} - set(result["partitions"])
+    if stale:
+        specs = ", ".join(f"PARTITION ({p.replace('/', ', ')})" for p in sorted(stale))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     return int(result["rows"])
 
 

@@ -5,15 +5,14 @@ DataFrame, either from a folder of Parquet files (``<folder>/<name>.parquet``)
 or from tables already registered in the Spark catalog. Reads are lazy, so
 column pruning and filters reach the Parquet scan.
 
-The nine source tables are read with their declared schemas (the columns
-the loads use), so no file footer is opened while planning and extra
-columns are never read. `validate_source_schemas` checks the stored schemas
-against the declaration before a load.
+Of the nine source tables only the declared columns are read, and a stored
+table that lacks one or has it in another type raises on its first use, before
+a load has written anything. `validate_source_schemas` reports on all tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +45,10 @@ class Sources:
         if key in self._frames:
             return self._frames[key]
         if self.folder is not None:
-            reader = self.spark.read
+            df = self.spark.read.parquet(f"{self.folder}/{key}.parquet")
             if self.declared and key in READ_COLUMNS:
-                reader = reader.schema(declared_schema(key))
-            df = reader.parquet(f"{self.folder}/{key}.parquet")
+                require_columns(key, df.schema)
+                df = select_columns(df, [c for c, _ in READ_COLUMNS[key]])
         else:
             df = self.spark.table(key)
         self._frames[key] = df
@@ -76,6 +75,27 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in READ_COLUMNS[table])
 
 
+def compare_columns(
+    schema: T.StructType, expected: Iterable[tuple[str, str]]
+) -> list[tuple[str, bool, str | None, bool]]:
+    """(column, present, stored type, matches) of each expected column; names
+    are compared ignoring case."""
+    stored = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
+    return [(c, c in stored, stored.get(c), stored.get(c) == wanted) for c, wanted in expected]
+
+
+def _raise_mismatches(found: Iterable[tuple[str, str, bool, str | None, bool]]) -> None:
+    bad = [f"{t}.{c} ({stored or 'missing'})" for t, c, _, stored, ok in found if not ok]
+    if bad:
+        raise ValueError("source schema mismatch: " + ", ".join(bad))
+
+
+def require_columns(table: str, schema: T.StructType) -> None:
+    """Raise when a source table's stored schema lacks a column that is read,
+    or has it in another type."""
+    _raise_mismatches((table, *row) for row in compare_columns(schema, READ_COLUMNS[table]))
+
+
 def as_sources(spark: SparkSession, sources: Sources | str) -> Sources:
     return sources if isinstance(sources, Sources) else Sources(spark, sources)
 
@@ -89,20 +109,14 @@ def validate_source_schemas(sources: Sources, enforce: bool = False) -> DataFram
     """
     rows = []
     for table, expected in SOURCE_COLUMNS.items():
-        schema = sources.stored_schema(table)
-        actual = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
-        for column, wanted in expected:
-            found = actual.get(column)
-            rows.append((table, column, found is not None, found, found == wanted))
+        rows += [(table, *row) for row in compare_columns(sources.stored_schema(table), expected)]
     report = sources.spark.createDataFrame(
         rows,
         "table_name string, column_name string, present boolean, "
         "actual_type string, matches boolean",
     )
     if enforce:
-        bad = [f"{t}.{c} ({a or 'missing'})" for t, c, _, a, ok in rows if not ok]
-        if bad:
-            raise ValueError("source schema mismatch: " + ", ".join(bad))
+        _raise_mismatches(rows)
     return report
 
 

@@ -52,8 +52,10 @@ def test_primary_key_counts_identical_rows_and_ignores_other_roles(spark):
         {"role_type": 2, "list_id": 7},
     ])
     assert [tuple(r) for r in C.check_primary_key(df).collect()] == [(1, 7, 2)]
-    with pytest.raises(C.ConstraintViolation):
+    with pytest.raises(C.ConstraintViolation) as raised:
         C.check_primary_key(df, enforce=True)
+    report = str(raised.value).rpartition(" ")[2]
+    assert [tuple(r) for r in spark.read.parquet(report).collect()] == [(1, 7, 2)]
 
 
 def test_enforce_schema_fails_the_consuming_job(spark):

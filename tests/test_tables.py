@@ -16,6 +16,7 @@ from contactmesh.operators.lifecycle import (
     create_table,
     drop_table,
     read_contacts,
+    replace_contacts,
     truncate_table,
 )
 from contactmesh.plans import maintenance as M
@@ -93,6 +94,31 @@ def test_resume_rejects_a_different_load_time(spark, sf0001):
         M.resume_contact_load(Sources(spark, sf0001), table, work, "2025-01-01 00:00:00")
 
 
+def test_replacing_a_bucketed_table_leaves_no_old_bucket(spark, sf0001):
+    table = fresh_contact_table(spark, "buckets") + "_keyed"
+    create_table(spark, table, key_buckets=8)
+    rows = contacts(Sources(spark, sf0001), PARTY_TABLES, TS)
+    assert replace_contacts(rows, table) == read_contacts(spark, table).count()
+    few = rows.where("role_type = 1").orderBy("list_id", "row_id").limit(3).checkpoint()
+    assert replace_contacts(few, table) == 3
+    assert rows_of(read_contacts(spark, table)) == rows_of(few)
+    assert replace_contacts(few.limit(0), table) == 0
+    assert read_contacts(spark, table).isEmpty()
+
+
+@pytest.mark.parametrize("column", ["policy_id AS policy_id, liability_state AS state", "policy_id, CAST(liability_state AS STRING) AS liability_state"])
+def test_load_from_a_changed_source_raises_and_writes_nothing(spark, sf0001, tmp_path, column):
+    for path in glob.glob(f"{sf0001}/t_*.parquet"):
+        if "t_contract_master" not in path:
+            os.symlink(path, tmp_path / os.path.basename(path))
+    stored = spark.read.parquet(f"{sf0001}/t_contract_master.parquet").selectExpr(*column.split(", "))
+    stored.write.parquet(str(tmp_path / "t_contract_master.parquet"))
+    table = fresh_contact_table(spark, "changed")
+    with pytest.raises(ValueError, match="t_contract_master.liability_state"):
+        append_loads(Sources(spark, str(tmp_path)), table, PARTY_TABLES, M.load_timestamp(TS))
+    assert read_contacts(spark, table).isEmpty()
+
+
 def test_incremental_runs_equal_one_full_log_load(spark, odd, duck_odd):
     full = Sources(spark, odd)
     table = fresh_contact_table(spark, "incremental")
