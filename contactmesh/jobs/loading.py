@@ -26,10 +26,12 @@ from contactmesh.sources.tables import Sources
 log = logging.getLogger(__name__)
 
 
-def fresh_contact_table(spark: SparkSession, purpose: str, key_buckets: int | None = None) -> str:
+def fresh_contact_table(
+    spark: SparkSession, purpose: str, key_buckets: int | None = None, batches: bool = False
+) -> str:
     """Create an empty contact table in a new database in the shared folder."""
     table = f"{run_database(spark, purpose)}.{DEFAULT_CONTACT_TABLE}"
-    ensure_table(spark, table, key_buckets)
+    ensure_table(spark, table, key_buckets, batches)
     return table
 
 

@@ -84,7 +84,7 @@ def incremental_log_load(
     """Append the log loads of rows captured since the bookmarks in
     `bookmark_path` (all rows on a first run) and advance the bookmarks."""
     ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
-    table = target or fresh_contact_table(spark, "incremental")
+    table = target or fresh_contact_table(spark, "incremental", batches=True)
     marks = bookmark_path or run_folder(spark, "bookmarks") + "/log_bookmarks"
     M.incremental_log_load(Sources(spark, folder), table, marks, ts)
     return read_contacts(spark, table)

@@ -9,6 +9,8 @@ commits, so a failed rewrite leaves the old rows readable.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,33 +22,53 @@ DEFAULT_CONTACT_TABLE = "t_party_contact"
 BUCKET_COLUMN = "key_bucket"
 BUCKETS_PROPERTY = "contactmesh.key_buckets"
 
-
-def contact_ddl(table: str, key_buckets: int | None = None) -> str:
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CONTACT_SCHEMA.fields)
-    if not key_buckets:
-        return f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (role_type)"
-    return (
-        f"CREATE TABLE {table} ({cols}, {BUCKET_COLUMN} int) USING parquet "
-        f"PARTITIONED BY (role_type, {BUCKET_COLUMN}) "
-        f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(key_buckets)}')"
-    )
-
-
-def create_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE, key_buckets: int | None = None) -> None:
+#: Names the append that wrote a row, in tables created with `batches`.
+BATCH_COLUMN = "load_batch"
+#: The batch of rows that were written without one.
+NO_BATCH = "none"
+
+STORAGE_COLUMNS = (BATCH_COLUMN, BUCKET_COLUMN)
+
+
+def contact_ddl(table: str, key_buckets: int | None = None, batches: bool = False) -> str:
+    cols = [f"{f.name} {f.dataType.simpleString()}" for f in CONTACT_SCHEMA.fields]
+    parts, properties = ["role_type"], ""
+    if batches:
+        cols.append(f"{BATCH_COLUMN} string")
+        parts.insert(0, BATCH_COLUMN)
+    if key_buckets:
+        cols.append(f"{BUCKET_COLUMN} int")
+        parts.append(BUCKET_COLUMN)
+        properties = f" TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(key_buckets)}')"
+    return f"CREATE TABLE {table} ({', '.join(cols)}) USING parquet PARTITIONED BY ({', '.join(parts)}){properties}"
+
+
+def create_table(
+    spark: SparkSession,
+    table: str = DEFAULT_CONTACT_TABLE,
+    key_buckets: int | None = None,
+    batches: bool = False,
+) -> None:
     """Create the empty contact table; fails when it already exists.
 
     With `key_buckets`, each role partition is split further by a hash
     bucket of list_id (a storage column readers never see through
     `read_contacts`), so that an upsert rewrites only the buckets its keys
-    fall in.
+    fall in. With `batches`, every named append has partitions of its own, so
+    `append_batch` can repeat one that was stopped.
     """
-    spark.sql(contact_ddl(table, key_buckets))
+    spark.sql(contact_ddl(table, key_buckets, batches))
 
 
-def ensure_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE, key_buckets: int | None = None) -> None:
+def ensure_table(
+    spark: SparkSession,
+    table: str = DEFAULT_CONTACT_TABLE,
+    key_buckets: int | None = None,
+    batches: bool = False,
+) -> None:
     """Create the contact table when it is missing."""
     if not spark.catalog.tableExists(table):
-        create_table(spark, table, key_buckets)
+        create_table(spark, table, key_buckets, batches)
 
 
 def key_buckets(spark: SparkSession, table: str) -> int | None:
@@ -66,6 +88,8 @@ def as_stored(df: DataFrame, table: str) -> DataFrame:
     cols = table_columns(spark, table)
     if BUCKET_COLUMN in cols and BUCKET_COLUMN not in df.columns:
         df = df.withColumn(BUCKET_COLUMN, key_bucket(key_buckets(spark, table)))
+    if BATCH_COLUMN in cols and BATCH_COLUMN not in df.columns:
+        df = df.withColumn(BATCH_COLUMN, F.lit(NO_BATCH))
     return df.select(*cols)
 
 
@@ -113,10 +137,30 @@ def replace_contacts(df: DataFrame, table: str = DEFAULT_CONTACT_TABLE, name: st
     at commit; partitions (roles, or their key buckets) without a row in `df`
     are dropped after it. The old content stays readable until the write commits.
     """
-    spark = df.sparkSession
+    return _swap_partitions(as_stored(df.select(*CONTACT_COLUMNS), table), table, name)
+
+
+def append_batch(df: DataFrame, table: str, batch: str) -> int:
+    """Append contact rows under the name `batch`, once however often it runs.
+
+    A repeated append replaces what an earlier one of that name has left, and
+    touches no other row. The table must have been created with `batches`;
+    `batch` holds letters, digits, ``-`` and ``_`` only.
+    """
+    if BATCH_COLUMN not in table_columns(df.sparkSession, table):
+        raise ValueError(f"{table} was created without load batches, so an append to it can't be repeated")
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
+        raise ValueError(f"not a batch name: {batch!r}")
+    rows = df.select(*CONTACT_COLUMNS, F.lit(batch).alias(BATCH_COLUMN))
+    return _swap_partitions(as_stored(rows, table), table, "batch", f"{BATCH_COLUMN}={batch}/")
+
+
+def _swap_partitions(stored: DataFrame, table: str, name: str, within: str = "") -> int:
+    """Make `stored` the content of the partitions whose name starts with `within`."""
+    spark = stored.sparkSession
     observation = Observation(name)
-    stored = as_stored(df.select(*CONTACT_COLUMNS), table)
-    parts = [F.concat(F.lit(f"{c}="), F.col(c)) for c in ("role_type", BUCKET_COLUMN) if c in stored.columns]
+    order = (BATCH_COLUMN, "role_type", BUCKET_COLUMN)
+    parts = [F.concat(F.lit(f"{c}="), F.col(c)) for c in order if c in stored.columns]
     observed = stored.observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
@@ -129,16 +173,17 @@ def replace_contacts(df: DataFrame, table: str = DEFAULT_CONTACT_TABLE, name: st
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     result = observation.get
-    stale = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()} - set(result["partitions"])
+    stale = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect() if row[0].startswith(within)}
+    stale -= set(result["partitions"])
     if stale:
-        specs = ", ".join(f"PARTITION ({p.replace('/', ', ')})" for p in sorted(stale))
+        specs = ", ".join(f"PARTITION ({re.sub('=([^/]*)', r"='\1'", p).replace('/', ', ')})" for p in sorted(stale))
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     return int(result["rows"])
 
 
 def describe_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> DataFrame:
     """One row: table name, current row count and number of columns."""
-    n_cols = len([c for c in spark.table(table).columns if c != BUCKET_COLUMN])
+    n_cols = len([c for c in spark.table(table).columns if c not in STORAGE_COLUMNS])
     return spark.table(table).agg(
         F.lit(table.split(".")[-1]).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),
@@ -149,8 +194,11 @@ def describe_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> D
 def touched_partitions(df: DataFrame, table: str):
     """Filter selecting the table partitions that rows of `df` fall in:
     their roles, and with key buckets their (role, bucket) pairs. At most
-    roles x buckets pairs reach the driver."""
+    roles x buckets pairs reach the driver. Raises for a table with load
+    batches, where rows of one key lie in several partitions."""
     spark = df.sparkSession
+    if BATCH_COLUMN in table_columns(spark, table):
+        raise ValueError(f"{table} has load batches; rows can be appended to it, not merged")
     buckets = key_buckets(spark, table)
     if not buckets:
         roles = [r[0] for r in df.select("role_type").distinct().collect()]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contactmesh.jobs import tables as J
 from contactmesh.jobs.loading import append_loads, fresh_contact_table
 from contactmesh.operators.lifecycle import (
+    append_batch,
     create_table,
     drop_table,
     read_contacts,
@@ -121,7 +122,7 @@ def test_load_from_a_changed_source_raises_and_writes_nothing(spark, sf0001, tmp
 
 def test_incremental_runs_equal_one_full_log_load(spark, odd, duck_odd):
     full = Sources(spark, odd)
-    table = fresh_contact_table(spark, "incremental")
+    table = fresh_contact_table(spark, "incremental", batches=True)
     marks = run_folder(spark, "marks") + "/bookmarks"
     # Earlier states of the growing log tables: rows below a cut of log_id.
     for fraction in (0.3, 0.7, 1.0):
@@ -136,6 +137,31 @@ def test_incremental_runs_equal_one_full_log_load(spark, odd, duck_odd):
     assert_same_rows(read_contacts(spark, table), duck_odd, J.LOG_LOAD_SQL)
 
 
+def test_stopped_incremental_run_leaves_no_repeats_or_gaps(spark, odd, duck_odd, monkeypatch):
+    full = Sources(spark, odd)
+    log = LOG_TABLES[0].name
+    middle = full(log).agg(F.expr("percentile(log_id, 0.5)")).first()[0]
+    table = fresh_contact_table(spark, "stopped", batches=True)
+    marks = run_folder(spark, "marks") + "/bookmarks"
+
+    def stop_after_append(rows, table, batch):
+        append_batch(rows, table, batch)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(M, "append_batch", stop_after_append)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            M.incremental_log_load(full.with_table(log, full(log).where(F.col("log_id") <= middle)), table, marks, TS)
+    monkeypatch.undo()
+    M.incremental_log_load(full, table, marks, TS)
+    assert_same_rows(read_contacts(spark, table), duck_odd, J.LOG_LOAD_SQL)
+    # The layout takes in all batches; rows can't be merged into them.
+    M.lookup_layout(spark, table, "email")
+    assert_same_rows(read_contacts(spark, table), duck_odd, J.LOG_LOAD_SQL)
+    with pytest.raises(ValueError, match="load batches"):
+        M.upsert_contacts(contacts(full, LOG_TABLES, TS), table)
+
+
 def test_upsert_matches_sql_and_is_idempotent(spark, odd, duck_odd):
     table = fresh_contact_table(spark, "upsert")
     out = J.upsert_contacts(spark, odd, target=table)
