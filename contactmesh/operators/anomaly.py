@@ -39,12 +39,16 @@ def learned_contact_anomaly(contacts: DataFrame, min_share: float = 0.001, field
     cells = cells.where(F.col("value").isNotNull()).withColumn("shape", value_shape(F.col("value")))
     shapes = cells.groupBy("column_name", "shape").agg(F.count(F.lit(1)).alias("shape_rows"))
     totals = shapes.groupBy("column_name").agg(F.sum("shape_rows").alias("field_rows"))
-    rare = (
-        shapes.join(totals, "column_name")
-        .withColumn("shape_share", F.col("shape_rows") / F.col("field_rows"))
-        .where(F.col("shape_share") < F.lit(min_share))
+    # One total for each field.
+    shares = shapes.join(F.broadcast(totals), "column_name").withColumn(
+        "shape_share", F.col("shape_rows") / F.col("field_rows")
     )
-    return cells.join(rare.select("column_name", "shape", "shape_rows", "shape_share"), ["column_name", "shape"]).select(
+    rare = shares.where(F.col("shape_share") < F.lit(min_share))
+    # At most 1 / min_share shapes of a field are common. They hold nearly all
+    # values, which go before the join, so it meets no hot shape.
+    common = shares.where(F.col("shape_share") >= F.lit(min_share)).select("column_name", "shape")
+    unusual = cells.join(F.broadcast(common), ["column_name", "shape"], "left_anti")
+    return unusual.join(rare.select("column_name", "shape", "shape_rows", "shape_share"), ["column_name", "shape"]).select(
         "role_type", "list_id", "row_id", "column_name", "value", "shape",
         F.col("shape_rows").cast("long"), "shape_share",
     )

@@ -68,7 +68,7 @@ def test_resume_after_stops_and_partial_attempt(spark, odd, duck_odd):
     assert not M.resume_contact_load(sources, table, work, TS, max_units=2)
     # An interrupted attempt leaves files that no manifest entry points at.
     junk = contacts(sources, [PARTY_TABLES[2]], TS).limit(5)
-    junk.write.parquet(f"{work}/units/{PARTY_TABLES[2].name}/interrupted")
+    junk.write.parquet(f"{work}/units/{PARTY_TABLES[2].name}-0/interrupted")
     assert not M.resume_contact_load(sources, table, work, max_units=1)
     assert M.resume_contact_load(sources, table, work)
     assert M.resume_contact_load(sources, table, work)
@@ -79,12 +79,14 @@ def test_resume_in_key_range_units(spark, odd, duck_odd):
     table = fresh_contact_table(spark, "resume")
     work = run_folder(spark, "resume-test")
     sources = Sources(spark, odd)
-    assert not M.resume_contact_load(sources, table, work, TS, max_units=3, unit_width=150_000)
+    assert not M.resume_contact_load(sources, table, work, TS, max_units=3, units_per_table=4)
     assert not M.resume_contact_load(sources, table, work, max_units=4)
     assert M.resume_contact_load(sources, table, work)
     assert_same_rows(read_contacts(spark, table), duck_odd, J.FULL_LOAD_SQL)
     units = spark.read.parquet(f"{work}/manifest").where("unit <> '__published__'")
-    assert units.count() > len(PARTY_TABLES)
+    assert units.count() == 4 * len(PARTY_TABLES)
+    sizes = [r["rows"] for r in units.where(F.col("unit").startswith(f"{PARTY_TABLES[0].name}-")).collect()]
+    assert max(sizes) < 2 * sum(sizes) / 4
 
 
 def test_resume_rejects_a_different_load_time(spark, sf0001):
