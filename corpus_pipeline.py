@@ -29,10 +29,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of
-    near-duplicates. Rows that repeat an id stay or go together."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row, the one with the smallest id, of each group of near-duplicates.
+    Rows are told apart by a number of their own, so rows that repeat an id or
+    have none are judged like all others. The numbered rows are written once,
+    since a number may change when it is computed again."""
+    rows = f"{run_folder(spark, 'corpus')}/numbered"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(rows)
+    numbered = spark.read.parquet(rows)
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

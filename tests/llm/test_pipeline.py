@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from corpora import SCHEMA, documents
+import random
+
+from corpora import SCHEMA, documents, sentence
 
 import corpus_pipeline
 
@@ -18,3 +20,13 @@ def test_stages_keep_their_columns(spark, tmp_path):
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(i, "the same few words again and again", "en", "s", 1) for i in (4, 2, 9)], SCHEMA)
     assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [2]
+
+
+def test_a_repeated_row_keeps_its_text(spark):
+    rng = random.Random(3)
+    twice, unnamed, named, other = (sentence(rng, 80) for _ in range(4))
+    rows = [(7, twice), (7, twice), (None, unnamed), (None, unnamed), (None, named), (3, named), (7, other), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA).repartition(3)
+    once = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    left = {(r["doc_id"], r["text"]) for r in corpus_pipeline.cut_repeats(spark, once, "").collect()}
+    assert once.count() == 5 and left == {(7, twice), (None, unnamed), (3, named), (7, other), (8, None)}
