@@ -17,6 +17,12 @@ other blocks; a passage that a third of all documents share reaches its
 partition once for each block. Windows are told apart by two 64-bit hashes, in
 a partition by the window's and the minimiser's.
 
+A short phrase that very many documents have, each in other surroundings, would
+bring all their different windows to one partition. So stretches are counted
+first, by slots of minimisers, and where a slot has far more than its share,
+each window travels alone, under a hash of its minimiser and itself: different
+windows spread over all partitions, and equal ones still meet.
+
 Defined cases: a NULL text has no words; a document shorter than a window keeps
 all its words; repeated rows repeat each other's windows, so they lose them
 all; columns of the input with the names written are replaced.
@@ -40,6 +46,11 @@ MINIMISER = 5
 BLOCK_BYTES = 4_000_000
 BLOCK_ROWS = 20_000
 
+#: Counters of minimisers, and the stretches that any of them may have beside
+#: twice the mean.
+SLOTS = 1 << 16
+SLOT_STRETCHES = 2_000
+
 FIRST_BASE, SECOND_BASE = WINDOW_BASE, 0xA24BAED4963EE407
 
 TRAVELLING = "bucket long, doc_id long, version int, start int, stop int, windows binary"
@@ -103,7 +114,46 @@ def _packed(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
-def _send(docs: list[tuple], window: int, size: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows (doc_id, version, text) in lists of about BLOCK_BYTES of text."""
+    held, length = [], 0
+    for batch in batches:
+        for doc, version, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
+            data = text.as_py() or b""
+            held.append((doc, version, data))
+            length += len(data)
+            if length >= BLOCK_BYTES:
+                yield held
+                held, length = [], 0
+    if held:
+        yield held
+
+
+def _slots(least: np.ndarray) -> np.ndarray:
+    return (least & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def crowded_slots(texts: DataFrame, window: int, size: int) -> np.ndarray:
+    """For each slot, whether its minimisers have far more stretches than others."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for docs in _blocks(batches):
+            block = Block([text for *_, text in docs], window)
+            if len(block.at):
+                least = _minimisers(block.hashes, window, size)[block.at]
+                first, _ = _stretches([block.text[block.at], least], block.at)
+                counts += np.bincount(_slots(least[first]), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["slot", "stretches"])
+
+    sums = texts.mapInArrow(tally, "slot long, stretches long").groupBy("slot").agg(F.sum("stretches").alias("stretches"))
+    found, counts = sums.toArrow(), np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["stretches"].to_numpy()
+    return counts > SLOT_STRETCHES + 2 * counts.mean()
+
+
+def _send(docs: list[tuple], window: int, size: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     ids, versions, texts = zip(*docs)
     block = Block(texts, window)
     if not len(block.at):
@@ -117,10 +167,13 @@ def _send(docs: list[tuple], window: int, size: int) -> Iterator[pa.RecordBatch]
     start, stop = at[a] - block.first[text], at[b] - block.first[text]
     yield _rows(mix(at[a].astype(np.uint64)).view(np.int64), ids[text], versions[text], start, stop, [None] * len(text))
     at = block.at[first]
-    least = _minimisers(block.hashes, window, size)[at].view(np.int64)
+    one, least = one[first], _minimisers(block.hashes, window, size)[at]
+    alone = crowded[_slots(least)]
+    least[alone] = mix(least[alone] ^ mix(one[alone]))
+    least = least.view(np.int64)
     a, b = _stretches([block.text[at], least], at)
     text = block.text[at[a]]
-    windows = _packed(one[first], a, b)
+    windows = _packed(one, a, b)
     yield _rows(least[a], ids[text], versions[text], at[a] - block.first[text], [None] * len(a), windows)
 
 
@@ -141,24 +194,23 @@ def _count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     yield _rows(np.zeros(len(a), np.int64), ids, versions, place[a], place[b], [None] * len(a))
 
 
+def travelling_windows(texts: DataFrame, window: int, size: int) -> DataFrame:
+    """Rows of TRAVELLING: what repeats inside a block of text, and the windows
+    that are to meet those of other blocks in their bucket."""
+    crowded = crowded_slots(texts, window, size)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in _blocks(batches):
+            yield from _send(docs, window, size, crowded)
+
+    return texts.mapInArrow(send, TRAVELLING)
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = MINIMISER) -> DataFrame:
     """(doc_id, version, start, stop): stretches of window starts, counted in
     words, whose windows stand elsewhere too. `docs` has doc_id, version (a
     hash of the text) and text."""
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, length = [], 0
-        for batch in batches:
-            for doc, version, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                data = text.as_py() or b""
-                held.append((doc, version, data))
-                length += len(data)
-                if length >= BLOCK_BYTES:
-                    yield from _send(held, window, size)
-                    held, length = [], 0
-        if held:
-            yield from _send(held, window, size)
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -175,7 +227,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, size: int = MINIMISE
             yield from _count(pa.Table.from_batches(held))
 
     texts = docs.select("doc_id", "version", F.col("text").cast("binary").alias("text"))
-    sent = texts.mapInArrow(send, TRAVELLING).repartition("bucket").sortWithinPartitions("bucket")
+    sent = travelling_windows(texts, window, size).repartition("bucket").sortWithinPartitions("bucket")
     return sent.mapInArrow(count, TRAVELLING).select("doc_id", "version", "start", "stop")
 
 

@@ -7,7 +7,8 @@ import random
 from collections import Counter
 
 import numpy as np
-from corpora import SCHEMA, documents, words
+from corpora import SCHEMA, documents, sentence, words
+from pyspark.sql import functions as F
 
 from contactmesh.llm import blocks, minhash, substrings, vectors
 
@@ -45,6 +46,19 @@ def test_passages(spark):
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_phrase_of_most_documents_is_spread(spark):
+    rng = random.Random(5)
+    phrase = sentence(rng, 20)
+    texts = [f"{sentence(rng, 30)} {phrase} {sentence(rng, 30)}" for _ in range(4000)]
+    texts.append(" ".join([*texts[0].split()[10:60], "and", "more"]))  # 50 words of another text, around the phrase
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = docs.select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("text"))
+    sent = substrings.travelling_windows(rows, substrings.WINDOW, substrings.MINIMISER).where("windows IS NOT NULL")
+    assert sent.groupBy("bucket").count().agg(F.max("count")).first()[0] < 2500
+    cut = substrings.remove_repeats(docs).where("n_removed > 0").collect()
+    assert {(r["doc_id"], r["n_removed"]) for r in cut} == {(0, 50), (4000, 50)}
+
+
 def test_near_duplicate_documents(spark, monkeypatch):
     for name in ("LIST_BLOCK", "GROUP_BLOCK"):
         monkeypatch.setattr(minhash, name, 3)  # so that groups are cut into blocks
