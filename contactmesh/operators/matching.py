@@ -2,12 +2,14 @@
 
 Persons (certificate codes) that share a mobile number, e-mail or address
 form blocks. Within a block only linear numbers of pairs are compared: each
-person with the block's smallest person, and each with its neighbour in
-certificate-code order (which keeps codes that differ by a typo adjacent).
-The order is a range-partitioned scan, so a value that very many persons share
-(an agent's number) is spread over tasks. Each pair gets binary agreement
-features. The match and non-match agreement probabilities (m, u) and the
-match share are estimated by expectation-maximisation over the counts of
+person with the block's smallest person, and each with its neighbours in two
+orders. In certificate-code order, codes that differ late are adjacent. In name
+order, entries for one name are adjacent wherever their codes differ; equal
+names are ordered by their codes read backwards, which keeps codes that differ
+early adjacent. Each order is a range-partitioned scan, so a value that very
+many persons share (an agent's number) is spread over tasks. Each pair gets
+binary agreement features. The match and non-match agreement probabilities
+(m, u) and the match share are estimated by expectation-maximisation over the counts of
 agreement patterns: one aggregation over the pairs yields at most 2^k
 pattern rows, and EM runs on those counts. The pair score is the posterior
 match probability, computed on the executors from the learned weights.
@@ -42,9 +44,10 @@ def person_profiles(contacts: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(contacts: DataFrame) -> DataFrame:
+def candidate_pairs(contacts: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """(a, b, kind) with a < b: persons of one block, each paired with the
-    block's smallest person and with its predecessor in person order."""
+    block's smallest person, with its predecessor in person order and, given
+    the persons' `profiles`, with its predecessor in name order."""
     people = with_person(contacts).where(F.col("person").isNotNull())
     values = (
         people.select("person", F.lit("mobile").alias("kind"), canonical_mobile("mobile_tel").alias("value"))
@@ -63,7 +66,16 @@ def candidate_pairs(contacts: DataFrame) -> DataFrame:
     neighbour_pairs = with_prev.where(F.col("prev").isNotNull()).select(
         F.col("prev").alias("a"), F.col("person").alias("b"), "kind"
     )
-    return anchor_pairs.unionByName(neighbour_pairs).distinct()
+    pairs = anchor_pairs.unionByName(neighbour_pairs)
+    if profiles is not None:
+        named = blocks.join(profiles, "person", "left").withColumn("backwards", F.reverse("person"))
+        by_name = predecessor(named, block, [*block, "pname", "backwards"], ["person"]).where("has_prev")
+        pairs = pairs.unionByName(
+            by_name.select(
+                F.least("person", "prev_person").alias("a"), F.greatest("person", "prev_person").alias("b"), "kind"
+            )
+        )
+    return pairs.distinct()
 
 
 def pair_features(contacts: DataFrame) -> DataFrame:
@@ -73,12 +85,12 @@ def pair_features(contacts: DataFrame) -> DataFrame:
     contacts = contacts.select(
         "certi_code", "name", "mobile_tel", "email", "address_1", "update_time", "scn", "row_id"
     ).checkpoint()
-    pairs = candidate_pairs(contacts).groupBy("a", "b").agg(
+    prof = person_profiles(contacts)
+    pairs = candidate_pairs(contacts, prof).groupBy("a", "b").agg(
         F.bool_or(F.col("kind") == "mobile").alias("shares_mobile"),
         F.bool_or(F.col("kind") == "email").alias("shares_email"),
         F.bool_or(F.col("kind") == "address").alias("shares_address"),
     )
-    prof = person_profiles(contacts)
     pa = prof.select(F.col("person").alias("a"), F.col("pname").alias("name_a"))
     pb = prof.select(F.col("person").alias("b"), F.col("pname").alias("name_b"))
     joined = pairs.join(pa, "a").join(pb, "b")

@@ -66,3 +66,17 @@ def test_pairs_in_a_value_shared_by_very_many(spark):
     people = spark.createDataFrame(rows, "certi_code string, mobile_tel string, email string, address_1 string")
     pairs = {(r.a, r.b) for r in candidate_pairs(people).collect()}
     assert ("A000500", "A000501") in pairs and len(pairs) < 2 * len(rows)
+
+
+def test_a_code_that_differs_in_its_first_character(spark):
+    from contactmesh.operators.matching import pair_features
+
+    # Made-up persons who share one number, four to a name; one is entered twice
+    # with a typo in the first character of the code.
+    people = [(f"{'ABCDEFGH'[i % 8]}{i * 7919 % 1000003:06d}", f"name {i // 4:03d}") for i in range(1000)]
+    code, name = people[500]
+    typo = "Z" + code[1:]
+    rows = [(c, n, "0912345678", None, None, None, i, str(i)) for i, (c, n) in enumerate([*people, (typo, name)])]
+    schema = "certi_code string, name string, mobile_tel string, email string, address_1 string, update_time timestamp_ntz, scn long, row_id string"
+    pairs = {(r.certi_code_a, r.certi_code_b) for r in pair_features(spark.createDataFrame(rows, schema)).collect()}
+    assert (code, typo) in pairs and len(pairs) < 3 * len(rows)
