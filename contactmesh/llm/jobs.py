@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactmesh.llm.chat import conversation_records, format_records, read_back
+from contactmesh.llm.filters import audit_filters
 from contactmesh.llm.labels import held_out
 from contactmesh.llm.minhash import near_duplicates
 from contactmesh.llm.mixing import plan_mix
@@ -15,6 +16,7 @@ from contactmesh.llm.packing import pack_documents
 from contactmesh.llm.quality import fit_quality, quality_score
 from contactmesh.llm.sharding import assign_shards
 from contactmesh.llm.substrings import remove_repeats
+from contactmesh.llm.tokens import count_tokens
 from contactmesh.llm.toxicity import fit_toxicity, toxicity_score
 from contactmesh.llm.vectors import near_vectors
 
@@ -86,3 +88,13 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings at a cosine of 0.9 or more."""
     return near_vectors(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes, in every order of applying them."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a sequence."""
+    return count_tokens(table(spark, folder, "documents"))

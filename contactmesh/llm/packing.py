@@ -23,8 +23,6 @@ doc_id and text are read.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,12 +31,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactmesh.llm.bytepairs import BytePairs, tokenizer_definition
+
 LENGTH = 1024
 END = 0
 
-#: How the byte-level vocabulary's tokenizer splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -107,19 +104,14 @@ class SequencePacker:
                     pieces = []
 
 
-_encoders: dict = {}
+_encoders: dict[str, BytePairs] = {}
 
 
-def _encoder(ranks: bytes):
+def _encoder(definition: str) -> BytePairs:
     """The tokenizer, built once in each Python worker."""
-    if ranks not in _encoders:
-        import tiktoken
-
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        _encoders[ranks] = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
-        )
-    return _encoders[ranks]
+    if definition not in _encoders:
+        _encoders[definition] = BytePairs(definition)
+    return _encoders[definition]
 
 
 def _table(rows: list[tuple]) -> pa.RecordBatch:
@@ -128,20 +120,19 @@ def _table(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int = LENGTH, end: int = END) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, end: int = END) -> DataFrame:
     """Pieces of documents in sequences of at most `length` token ids.
 
-    `vocabulary` is a byte-level rank file (default: byte_bpe_50k.tiktoken in
-    the folder that TOKENIZER_DIR names). Control strings in a text are
-    ordinary text. Returns, for each piece, doc_id, start (ids of its document
-    before it), length, ids (little-endian unsigned 32-bit), doc_tokens (with
+    `tokenizer` is a byte-level tokenizer file (default: byte_bpe_50k.json in
+    the folder that TOKENIZER_DIR names). A control string in a text is the one
+    id that the file gives it. Returns, for each piece, doc_id, start (ids of
+    its document before it), length, ids (little-endian unsigned 32-bit), doc_tokens (with
     the end id), sequence_id and offset in the sequence.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = f.read()
+    definition = tokenizer_definition(tokenizer)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks).encode_ordinary
+        encode = _encoder(definition).ids
         packer = SequencePacker(length, TaskContext.get().partitionId() << 33)
         rows: list[tuple] = []
         for batch in batches:

@@ -14,7 +14,6 @@ def test_ids_are_the_tokenizer_s_and_lie_in_one_piece_each(spark):
     rows = [*documents(), (900, "<|endoftext|> it's  \r\n 1234 ???  ", "en", "s", 1)]
     pieces = pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         found[p["doc_id"]].append(p)
