@@ -7,15 +7,15 @@ floor(target / size) times plus one more copy with a probability equal to the
 fraction that is left. The draw comes from a hash of the document, so a rerun
 or a retried task takes the same copies.
 
-The per-source totals are one combinable aggregation; the documents
-themselves are never shuffled while the table of sources is small enough to
-broadcast, which is measured. Everything is DataFrame operations.
+The per-source totals are one combinable aggregation. The targets are written
+as a small table, whose size tells Spark whether to broadcast it; if so, the
+documents themselves are never shuffled. Everything is DataFrame operations.
 
 Defined cases: a NULL source is a source of its own, last in order; a NULL or
 blank text has no words, so it adds nothing to its source and follows the
 source's rate; a source without any words has the rate 0; repeated rows with
-equal id and text share one draw; columns of the input that bear a name the
-operator writes are replaced.
+equal id and text share one draw. The mix has the columns of its input,
+whatever their names; in the plan, the names it writes stand for its own.
 """
 
 from __future__ import annotations
@@ -26,15 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactmesh.llm.words import word_count
-from contactmesh.session import shared_dir
+from contactmesh.session import run_folder
 
 WEIGHTS = (5.0, 2.0, 1.0)
 VOLUME = 1.5
 MAX_REPEATS = 2.0
 
-#: Sources that may be broadcast (a few MB); beyond it the join shuffles.
-BROADCAST_SOURCES = 100_000
-
 
 def source_targets(
     sizes: DataFrame,
@@ -83,13 +80,12 @@ def plan_mix(
 ) -> DataFrame:
     """`docs` with size, source_size, target and copies, the number of times
     the mix takes each document."""
-    shared_dir(docs.sparkSession)
     own = ("size", "source_size", "target", "copies")
     sized = docs.drop(*own).withColumn("size", word_count(F.col("text")))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, volume, max_repeats).withColumnRenamed("source", "_of").checkpoint()
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    stored = f"{run_folder(docs.sparkSession, 'mix')}/targets"
+    source_targets(totals, weights, volume, max_repeats).withColumnRenamed("source", "_of").write.parquet(stored)
+    targets = docs.sparkSession.read.parquet(stored)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     return (
@@ -102,6 +98,6 @@ def plan_mix(
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as the plan takes it, with the
     columns of `docs`."""
-    planned = plan_mix(docs, **options).where(F.col("copies") > 0)
-    repeated = planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    held = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    planned = plan_mix(held, **options).where(F.col("copies") > 0)
+    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

@@ -7,9 +7,9 @@ a chunk, and the chunks' verdicts are averaged into one probability. Chunks
 overlap by the width that a filter needs, so together they cover the whole
 document and no filter position is lost at a seam.
 
-It is fitted with plain numpy on at most TRAINING_ROWS labelled documents, of
-which it sees chunks from all over the text; scoring then reads every document
-whole, in tasks that need no shuffle.
+It is fitted with plain numpy on at most TRAINING_ROWS labelled documents. It
+sees them as scoring does: whole, with the verdicts of all their chunks
+averaged. Scoring then reads every document in tasks that need no shuffle.
 
 Defined cases: a NULL or empty text scores like a text of zero bytes; long
 texts are read in blocks of bounded memory; without labelled rows of both
@@ -29,12 +29,14 @@ from pyspark.sql import types as T
 from contactmesh.llm.labels import training_rows
 
 TRAINING_ROWS = 6000
-CHUNKS_A_ROW = 2
 
 WIDTH, STEP, CHUNK = 8, 4, 512
 DIMS, FILTERS, HIDDEN = 8, 48, 16
 BLOCK = 512 * CHUNK
 
+#: Chunks that a fitting step holds in memory at once.
+STEP_CHUNKS = 1024
+
 
 def _chunks(data: bytes) -> np.ndarray:
     """Byte chunks, each with the start of the next, padded with zeros."""
@@ -67,31 +69,41 @@ class ByteNetwork:
         windows = np.lib.stride_tricks.sliding_window_view(vectors, WIDTH * DIMS, axis=1)[:, :: STEP * DIMS]
         return np.ascontiguousarray(windows).reshape(-1, WIDTH * DIMS) @ self.weights["filters"]
 
+    def layers(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each chunk: the positions at which the filters respond most, how
+        active that makes them, and the small layer."""
+        found = self.responses(chunks).reshape(len(chunks), -1, FILTERS)
+        won = found.argmax(1)
+        active = np.maximum(np.take_along_axis(found, won[:, None], 1)[:, 0] + self.weights["bias"], 0)
+        return won, active, np.maximum(active @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
+
     def chunk_logits(self, chunks: np.ndarray) -> np.ndarray:
-        pooled = self.responses(chunks).reshape(len(chunks), -1, FILTERS).max(1)
-        active = np.maximum(pooled + self.weights["bias"], 0)
-        layer = np.maximum(active @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
-        return layer @ self.weights["out"] + self.weights["shift"]
-
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the log loss; only the positions that won count."""
-        w = self.weights
-        all_responses = self.responses(chunks).reshape(len(chunks), -1, FILTERS)
-        won = all_responses.argmax(1)
-        active = np.maximum(np.take_along_axis(all_responses, won[:, None], 1)[:, 0] + w["bias"], 0)
-        layer = np.maximum(active @ w["hidden"] + w["hidden_bias"], 0)
-        error = (1 / (1 + np.exp(-(layer @ w["out"] + w["shift"]))) - labels) / len(chunks)
+        return self.layers(chunks)[2] @ self.weights["out"] + self.weights["shift"]
+
+    def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the log loss over whole documents, given by their
+        chunks; only the positions that won count. Responses are computed for
+        some chunks at a time, since they need most of the memory."""
+        w, counts, chunks = self.weights, np.array([len(t) for t in texts]), np.concatenate(texts)
+        parts = [self.layers(chunks[at : at + STEP_CHUNKS]) for at in range(0, len(chunks), STEP_CHUNKS)]
+        won, active, layer = (np.concatenate(p) for p in zip(*parts))
+        means = np.add.reduceat(layer @ w["out"] + w["shift"], np.cumsum([0, *counts[:-1]])) / counts
+        error = np.repeat((1 / (1 + np.exp(-means)) - labels) / len(texts) / counts, counts).astype(np.float32)
         into_layer = error[:, None] * w["out"] * (layer > 0)
         into = into_layer @ w["hidden"].T * (active > 0)
-        at = won[:, :, None] * STEP + np.arange(WIDTH)
-        seen = chunks[np.arange(len(chunks))[:, None, None], at]
-        vectors = w["bytes"][seen].reshape(len(chunks), FILTERS, -1)
-        back = into[:, :, None, None] * w["filters"].T.reshape(FILTERS, WIDTH, DIMS)
-        into_bytes = np.zeros_like(w["bytes"])
-        np.add.at(into_bytes, seen.ravel(), back.reshape(-1, DIMS))
+        into_bytes, into_filters = np.zeros_like(w["bytes"]), np.zeros_like(w["filters"])
+        for at in range(0, len(chunks), STEP_CHUNKS):
+            part = slice(at, at + STEP_CHUNKS)
+            places = won[part][:, :, None] * STEP + np.arange(WIDTH)
+            seen = chunks[part][np.arange(len(places))[:, None, None], places]
+            vectors = w["bytes"][seen].reshape(len(places), FILTERS, -1)
+            into_filters += np.einsum("cf,cfk->kf", into[part], vectors)
+            back = into[part][:, :, None, None] * w["filters"].T.reshape(FILTERS, WIDTH, DIMS)
+            for d in range(DIMS):
+                into_bytes[:, d] += np.bincount(seen.ravel(), back[..., d].ravel(), 256)
         return {
             "bytes": into_bytes,
-            "filters": np.einsum("cf,cfk->kf", into, vectors),
+            "filters": into_filters,
             "bias": into.sum(0),
             "hidden": active.T @ into_layer,
             "hidden_bias": into_layer.sum(0),
@@ -99,18 +111,18 @@ class ByteNetwork:
             "shift": error.sum(keepdims=True),
         }
 
-    def fit(self, chunks: np.ndarray, labels: np.ndarray, passes: int = 18, batch: int = 256, rate: float = 0.004) -> None:
-        """Adam over shuffled batches, the step shrinking to nothing."""
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, passes: int = 5, batch: int = 32, rate: float = 0.004) -> None:
+        """Adam over shuffled batches of documents, the step shrinking to nothing."""
         rng = np.random.default_rng(11)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps, total = 0, max(200, passes * -(-len(chunks) // batch))
+        steps, total = 0, max(200, passes * -(-len(texts) // batch))
         while steps < total:
-            order = rng.permutation(len(chunks))
+            order = rng.permutation(len(texts))
             for at in range(0, len(order), batch):
                 steps += 1
                 pick = order[at : at + batch]
-                for k, g in self.gradients(chunks[pick], labels[pick]).items():
+                for k, g in self.gradients([texts[i] for i in pick], labels[pick]).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     step = mean[k] / (1 - 0.9**steps) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-7)
@@ -128,20 +140,12 @@ class ByteNetwork:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
     """A network fitted on `labels.quality`, or None without rows of both kinds."""
-    length = F.greatest(F.length("text") - CHUNK, F.lit(0))
-    starts = F.transform(
-        F.sequence(F.lit(0), F.lit(CHUNKS_A_ROW - 1)), lambda i: F.pmod(F.xxhash64("doc_id", i), length + 1).cast("int") + 1
-    )
-    sample = (
-        training_rows(docs, labels, "quality", rows)
-        .select("label", F.explode(F.array_distinct(F.transform(starts, lambda s: F.substr("text", s, F.lit(CHUNK))))).alias("part"))
-        .toPandas()
-    )
+    sample = training_rows(docs, labels, "quality", rows).select("label", "text").toPandas()
     if sample["label"].nunique() < 2:
         return None
     network = ByteNetwork()
-    chunks = np.stack([_chunks(part.encode("utf-8", "surrogatepass"))[0] for part in sample["part"]])
-    network.fit(chunks, sample["label"].to_numpy(np.float32))
+    texts = [_chunks(text.encode("utf-8", "surrogatepass")) for text in sample["text"]]
+    network.fit(texts, sample["label"].to_numpy(np.float32))
     return network
 
 

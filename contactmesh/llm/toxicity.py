@@ -9,8 +9,8 @@ reported are four kinds of match. What a document matches is summed up by
 kind, and weights fitted on labelled rows turn the sums into a score.
 
 Which words insult is learned as well, for any language: word beginnings and
-whole words that at least one in fifty toxic training documents has and hardly
-any clean one, weighed by their log-odds. Equal texts count once there.
+whole words that a few toxic training documents have and hardly any clean one,
+weighed by their smoothed log-odds. Equal texts count once there.
 Counting runs in Spark; the driver sees the chosen words and a few sums for
 each training document.
 
@@ -123,7 +123,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.weights[0] + self.grammar.matches(text) @ self.weights[1:]))))
 
 
-def learn_insults(rows: DataFrame, share: float = 0.02, odds: float = 30.0) -> dict[str, float]:
+def learn_insults(rows: DataFrame, least: int = 4, odds: float = 20.0) -> dict[str, float]:
     """Words and word beginnings (ending in a hyphen) that mark toxic rows."""
     texts = rows.groupBy(F.sha2("text", 256).alias("of")).agg(F.first("text").alias("text"), F.max("label").alias("label"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)(\w+(?:'\w+)?)"), 1))
@@ -136,10 +136,8 @@ def learn_insults(rows: DataFrame, share: float = 0.02, odds: float = 30.0) -> d
     toxic, clean = (texts.where(F.col("label") == k).count() for k in (1, 0))
     counts = found.groupBy("word").agg(F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_clean"))
     ratio = (F.col("in_toxic") + 0.5) / (toxic + 1) / ((F.col("in_clean") + 0.5) / (clean + 1))
-    # At least `share` of the toxic rows have each word, and a row has few words
-    # that clean rows lack, so the list stays short.
-    least = max(3, share * toxic)
-    chosen = counts.where((F.col("in_toxic") >= least) & (ratio >= min(odds, least * clean / max(1, toxic))))
+    # The rows are a bounded sample, so the list of words is bounded too.
+    chosen = counts.where((F.col("in_toxic") >= least) & (ratio >= odds))
     return {r["word"]: math.log(r["ratio"]) for r in chosen.select("word", ratio.alias("ratio")).collect()}
 
 

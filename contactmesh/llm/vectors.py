@@ -5,7 +5,8 @@ point the same way. Each vector is described by the pivots nearest to it, in
 order. Close vectors see the same pivots nearby, so an inverted list for each
 pivot, holding the vectors that have it among their nearest, brings them
 together. Pairs that share at least SHARED of these pivots are retrieved and
-verified by their cosine in double precision.
+verified by their cosine in double precision. Vectors of each length have pivots
+of their own, so they meet no others.
 
 As a pair has to share SHARED pivots, each vector skips the SHARED - 1 longest
 of its lists, and the pair is counted in the shortest one it shares. Equal
@@ -14,7 +15,7 @@ by block, so one that a common vector fills is spread over many tasks, and
 tasks report counts and components, never pairs.
 
 Defined cases: a vector that is NULL, empty or zero, or holds NULL or
-non-finite components, or has another length than most, links with nothing;
+non-finite components, links with nothing, nor do vectors of unequal length;
 rows without an id link with nothing; repeated rows are vectors of their own.
 """
 
@@ -40,20 +41,16 @@ SHARED = 2
 #: Two pivots have a cosine below this, so a dense region has one of them.
 APART = 0.5
 
-#: The sample that pivots are picked from, for each pivot, and at most.
-SAMPLE, MOST_PIVOTS = 4, 8192
+#: The sample that pivots are picked from, for each pivot.
+SAMPLE = 4
 
 LIST_BLOCK = 1024
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """Rows (vec_id, embedding) whose vector has a direction."""
+def usable() -> Column:
+    """Whether a row has an id and a vector with a direction."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    rows = vectors.select("vec_id", "embedding").where(
-        F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0)
-    )
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (length["n"] if length else 0))
+    return F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
 def pick_pivots(classes: DataFrame, wanted: int) -> np.ndarray:
@@ -75,16 +72,22 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def nearest_pivots(pivots: np.ndarray) -> Column:
-    """Positions of the nearest pivots, nearest first."""
-    count = min(NEAREST, len(pivots))
+def nearest_pivots(pivots: dict[int, np.ndarray]) -> Column:
+    """Positions of the nearest pivots, nearest first. `pivots` has those of
+    each length of vectors; positions go on from one length to the next."""
+    start = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist()))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(embedding: pd.Series) -> pd.Series:
-        found = []
-        for at in range(0, len(embedding), 2000):
-            near = _directions(np.stack(embedding[at : at + 2000])) @ pivots.T
-            found += list(np.argsort(-near, axis=1, kind="stable")[:, :count].astype(np.int32))
+        found: list[np.ndarray | None] = [None] * len(embedding)
+        sizes = embedding.map(len).to_numpy()
+        for size in np.unique(sizes).tolist():
+            of_size = np.flatnonzero(sizes == size)
+            for at in range(0, len(of_size), 2000):
+                rows = of_size[at : at + 2000]
+                near = _directions(np.stack(embedding.iloc[rows])) @ pivots[size].T
+                for row, order in zip(rows, np.argsort(-near, axis=1, kind="stable")[:, :NEAREST]):
+                    found[row] = (order + start[size]).astype(np.int32)
         return pd.Series(found, dtype=object)
 
     return nearest("embedding")
@@ -128,21 +131,22 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of `vectors`."""
     shared_dir(vectors.sparkSession)
     classes = (
-        usable(vectors)
+        vectors.select("vec_id", "embedding")
+        .where(usable())
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
         .withColumn("key", F.xxhash64("embedding"))
         .checkpoint()
     )
-    own = vectors.select("vec_id", F.when(F.col("vec_id").isNotNull(), F.xxhash64("embedding")).alias("key"))
-    number = classes.count()
-    if not number:
+    own = vectors.select("vec_id", F.when(usable(), F.xxhash64("embedding")).alias("key"))
+    numbers = {r["size"]: r["count"] for r in classes.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()}
+    if not numbers:
         return own.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     # Lists grow with the square root of the number of vectors.
-    pivots = pick_pivots(classes, min(MOST_PIVOTS, 32 + 2 * math.isqrt(number)))
+    pivots = {size: pick_pivots(classes.where(F.size("embedding") == size), 32 + 2 * math.isqrt(n)) for size, n in numbers.items()}
     described = classes.withColumn("near", nearest_pivots(pivots)).checkpoint()
     sizes = {r["near"]: r["count"] for r in described.select(F.explode("near").alias("near")).groupBy("near").count().collect()}
-    order = sorted(range(len(pivots)), key=lambda p: (sizes.get(p, 0), p))
+    order = sorted(range(sum(map(len, pivots.values()))), key=lambda p: (sizes.get(p, 0), p))
     rank = F.from_json(F.lit(str(np.argsort(order).tolist())), "array<int>")
     length = F.from_json(F.lit(str([sizes.get(p, 0) for p in order])), "array<int>")
     ranked = described.withColumn("ranks", F.array_sort(F.transform("near", lambda p: F.element_at(rank, p + 1)))).drop("near")

@@ -104,6 +104,15 @@ def test_near_vectors(spark, monkeypatch):
     assert vectors.near_vectors(nothing).collect()[0]["kept"]
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    long, short = [0.1 * i for i in range(1, 9)], [1.0, 2.0, 3.0]
+    rows = [(i, long) for i in range(5)] + [(10, short), (11, [2.0, 4.0, 6.1]), (12, [-1.0, 2.0, 3.0]), (13, [1.0, None, 2.0, 3.0])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        **{i: (4, 0) for i in range(5)}, 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)
+    }
+
+
 def test_stars_follow_chains():
     rng = random.Random(1)
     for _ in range(30):

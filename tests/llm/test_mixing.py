@@ -46,6 +46,7 @@ def test_clashing_columns_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", "s", "x", 5)], "doc_id long, text string, source string, size string, target int")
     assert plan_mix(docs).first()["size"] == 2
     assert mix_sources(docs).columns == docs.columns
+    assert {tuple(r) for r in mix_sources(docs).collect()} == {(1, "a b", "s", "x", 5)}
     assert mix_sources(docs.limit(0)).count() == 0
 
 
