@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from contactmesh.jobs.loading import contact_rows
 from contactmesh.jobs.sql import (
     BASE_CONTACTS_SQL,
-    DEFAULT_LOAD_TS,
     KEYED_CONTACTS_SQL,
     LOG_CONTACTS_SQL,
     MOBILE_SQL,
@@ -76,7 +75,7 @@ def address_households(spark: SparkSession, folder: str, load_ts=None) -> DataFr
 
 def contacts_per_role(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Rows, distinct and repeated keys per role and source kind (six rows)."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     summary = P.contacts_per_role(contacts(Sources(spark, folder), load_ts=ts, lineage=True, address=False))
     kinds = spark.createDataFrame(
         [(t.role_type, t.source) for t in PARTY_TABLES], "role_type int, source string"
@@ -97,7 +96,7 @@ def base_log_divergence(spark: SparkSession, folder: str, load_ts=None) -> DataF
     """Parties whose base contact row and latest log contact row disagree."""
     from contactmesh.operators.history import base_log_divergence as divergence
 
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     sources = Sources(spark, folder)
     return divergence(contacts(sources, BASE_TABLES, ts), contacts(sources, LOG_TABLES, ts))
 

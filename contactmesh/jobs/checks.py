@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from contactmesh.jobs.loading import append_loads, contact_rows, fresh_contact_table
 from contactmesh.jobs.sql import (
     BASE_CONTACTS_SQL,
-    DEFAULT_LOAD_TS,
     LOG_CONTACTS_SQL,
     VIOLATION_SQL,
     with_contacts,
@@ -45,7 +44,7 @@ def pre_append_key_check(spark: SparkSession, folder: str, load_ts=None, target:
     (the append was refused when there are any).
     """
     sources = Sources(spark, folder)
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "guarded")
     append_loads(sources, table, BASE_TABLES, ts)
     return guarded_append(read_contacts(spark, table), contacts(sources, LOG_TABLES, ts), table)
@@ -81,7 +80,7 @@ def quarantine_invalid_contacts(
     checkpointed once so both writes see the same rows. Returns the rows of
     the contact table.
     """
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     rows = contacts(Sources(spark, folder), load_ts=ts)
     tagged = rows.withColumn("violations", C.violated_columns(rows)).checkpoint()
     table = target or fresh_contact_table(spark, "quarantine")

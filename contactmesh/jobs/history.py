@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactmesh.jobs.sql import DEFAULT_LOAD_TS, contact_select_sql
+from contactmesh.jobs.sql import contact_select_sql
 from contactmesh.operators import history as H
 from contactmesh.schema import LOG_TABLES
 from contactmesh.session import job_load_ts, run_folder
@@ -28,7 +28,7 @@ def latest_log_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_of_contacts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, load_ts=None) -> DataFrame:
     """The contact table as it stood at `as_of`, from the change log."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     return H.as_of_contacts(Sources(spark, folder), as_of, ts)
 
 
@@ -40,7 +40,7 @@ def contact_snapshot_diff(spark: SparkSession, folder: str, t1: str = DEFAULT_T1
 def contact_history_scd2(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Type-2 history of contact details: each completed version with the
     interval in which it was the party's current one."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     return H.contact_history_scd2(Sources(spark, folder), ts)
 
 

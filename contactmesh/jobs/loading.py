@@ -20,7 +20,6 @@ from contactmesh.operators.lifecycle import (
 from contactmesh.plans.loads import contacts
 from contactmesh.schema import CONTACT_COLUMNS, PARTY_TABLES, PartyTable, party_table
 from contactmesh.session import job_load_ts, run_database, run_folder
-from contactmesh.jobs.sql import DEFAULT_LOAD_TS
 from contactmesh.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -79,7 +78,7 @@ def load_one_table(
     """Append the load of one party table to a contact table and return the
     rows the table holds afterwards (a fresh table unless `target` is given)."""
     spec = party_table(table_name)
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, spec.name)
     append_loads(Sources(spark, folder), table, [spec], ts)
     return read_contacts(spark, table)
@@ -128,7 +127,7 @@ def load_all_contacts(
     logs rows per source table and, with `report_keys`, the number of
     (role_type, list_id) keys that repeat after loading.
     """
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "load_all")
     ensure_table(spark, table)
     append_loads(Sources(spark, folder), table, PARTY_TABLES, ts)
@@ -153,7 +152,7 @@ def load_table_by_name(
     number of rows appended.
     """
     spec = party_table(table_name)
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "load_by_name")
     counts = append_loads(Sources(spark, folder), table, [spec], ts)
     return spark.createDataFrame(
@@ -165,7 +164,7 @@ def load_table_by_name(
 def contact_rows(spark: SparkSession, folder: str, load_ts=None, address: bool = True) -> DataFrame:
     """The rows of a full load, computed without writing them. Without
     `address`, address_1 is NULL and the address table isn't read."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     return contacts(Sources(spark, folder), PARTY_TABLES, ts, address=address).select(*CONTACT_COLUMNS)
 
 
@@ -184,7 +183,7 @@ def load_run_report(
     The log is an append-only Parquet folder (a fresh one under the shared
     folder unless given); the whole log is returned.
     """
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "run")
     counts = append_loads(Sources(spark, folder), table, PARTY_TABLES, ts)
     loaded = read_contacts(spark, table)

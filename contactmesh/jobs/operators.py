@@ -15,7 +15,6 @@ from contactmesh.functions.fields import (
 from contactmesh.jobs.loading import contact_rows
 from contactmesh.jobs.sql import (
     BASE_CONTACTS_SQL,
-    DEFAULT_LOAD_TS,
     LOG_CONTACTS_SQL,
     strip_sql,
     with_contacts,
@@ -114,7 +113,7 @@ def convert_update_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_audit_times(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """The audit times of a full load: one value per load, on every row."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     rows = contacts(Sources(spark, folder), load_ts=ts, address=False)
     return rows.groupBy("insert_timestamp", "update_timestamp").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -126,13 +125,13 @@ def attach_lineage(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
 
 def load_base(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Contact rows of the three base loads."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     return contacts(Sources(spark, folder), BASE_TABLES, ts)
 
 
 def load_log(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Contact rows of the three log loads."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     return contacts(Sources(spark, folder), LOG_TABLES, ts)
 
 

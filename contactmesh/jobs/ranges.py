@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from contactmesh.jobs.loading import fresh_contact_table
-from contactmesh.jobs.sql import DEFAULT_LOAD_TS, KEYED_CONTACTS_SQL, VIOLATION_SQL
+from contactmesh.jobs.sql import KEYED_CONTACTS_SQL, VIOLATION_SQL
 from contactmesh.operators import ranges as R
 from contactmesh.operators.lifecycle import as_stored
 from contactmesh.plans.loads import contacts
@@ -33,7 +33,7 @@ def range_counts(spark: SparkSession, folder: str, step: int = RANGE_STEP, load_
     """Contact rows each key range of each party table produces."""
     sources = Sources(spark, folder)
     bounds = R.collect_bounds(sources)
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     rows = contacts(sources, PARTY_TABLES, ts, lineage=True, address=False)
     return R.range_counts(rows, bounds, step)
 
@@ -56,7 +56,7 @@ def load_report(
     """
     sources = Sources(spark, folder)
     bounds = R.collect_bounds(sources)
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     rows = (
         contacts(sources, PARTY_TABLES, ts, lineage=True)
         .withColumn("range_id", R.range_id_of(bounds, step))
@@ -68,8 +68,8 @@ def load_report(
     good = rows.join(failed, ["table_name", "range_id"], "left_anti")
     as_stored(good.select(*CONTACT_COLUMNS), table).write.insertInto(table)
     report = R.load_report(health, bounds, step)
-    for r in failed.collect():
-        log.warning("range %s of %s failed: a row breaks the target schema", r["range_id"], r["table_name"])
+    if count := failed.count():
+        log.warning("%d key ranges failed, since a row of each breaks the target schema", count)
     return report
 
 

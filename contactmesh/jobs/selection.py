@@ -14,7 +14,6 @@ from contactmesh.functions.fields import (
     trim_address as address_rule,
 )
 from contactmesh.jobs.sql import (
-    DEFAULT_LOAD_TS,
     MOBILE_SQL,
     PHONE_SQL,
     contact_select_sql,
@@ -64,7 +63,7 @@ def project_contact(spark: SparkSession, folder: str, load_ts=None) -> DataFrame
     """Every base row, without contract gate, mapped to the contact columns."""
     sources = Sources(spark, folder)
     rows = union_all([party_rows(sources, t) for t in BASE_TABLES])
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     return join_address(rows, sources(ADDRESS_TABLE)).select(
         *contact_columns(F.col("role_type"), ts)
     )

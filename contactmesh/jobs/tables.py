@@ -16,7 +16,6 @@ from contactmesh.jobs.loading import append_loads, fresh_contact_table
 from contactmesh.jobs.sql import (
     ALL_CONTACTS_SQL,
     BASE_CONTACTS_SQL,
-    DEFAULT_LOAD_TS,
     LOG_CONTACTS_SQL,
     with_contacts,
 )
@@ -40,7 +39,7 @@ UPSERT_BUCKETS = 16
 def truncate_contact_table(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Fill the contact table with a full load, then remove every row while
     keeping the table; returns its name, row count and column count."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = fresh_contact_table(spark, "truncate")
     append_loads(Sources(spark, folder), table, PARTY_TABLES, ts)
     truncate_table(spark, table)
@@ -50,7 +49,7 @@ def truncate_contact_table(spark: SparkSession, folder: str, load_ts=None) -> Da
 def refresh_contact_table(spark: SparkSession, folder: str, load_ts=None, target: str | None = None) -> DataFrame:
     """Rebuild the contact table from the six party tables, replacing any
     previous rows; the old content stays readable until the rewrite commits."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "refresh")
     n = M.refresh_contact_table(Sources(spark, folder), table, ts)
     log.info("%s refreshed with %d rows", table, n)
@@ -67,7 +66,7 @@ def resume_contact_load(
 ) -> DataFrame:
     """Run, or resume from `work_dir`, a full load that commits per party
     table; returns the contact table's rows once the load is published."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "resume")
     work = work_dir or run_folder(spark, "resume")
     M.resume_contact_load(Sources(spark, folder), table, work, ts, max_units)
@@ -83,7 +82,7 @@ def incremental_log_load(
 ) -> DataFrame:
     """Append the log loads of rows captured since the bookmarks in
     `bookmark_path` (all rows on a first run) and advance the bookmarks."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "incremental", batches=True)
     marks = bookmark_path or run_folder(spark, "bookmarks") + "/log_bookmarks"
     M.incremental_log_load(Sources(spark, folder), table, marks, ts)
@@ -93,7 +92,7 @@ def incremental_log_load(
 def upsert_contacts(spark: SparkSession, folder: str, load_ts=None, target: str | None = None) -> DataFrame:
     """Load the base contacts, then merge the log contacts into them so the
     table holds one current row per (role_type, list_id)."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     sources = Sources(spark, folder)
     table = target or fresh_contact_table(spark, "upsert", key_buckets=UPSERT_BUCKETS)
     append_loads(sources, table, BASE_TABLES, ts)
@@ -111,7 +110,7 @@ def lookup_layout(
     """Load all contacts, then rewrite the table clustered on the first
     lookup column with a Bloom filter per listed column."""
     M.lookup_columns(columns)
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = target or fresh_contact_table(spark, "layout")
     append_loads(Sources(spark, folder), table, PARTY_TABLES, ts)
     M.lookup_layout(spark, table, columns)
@@ -144,7 +143,7 @@ def lookup_contacts(
     mobile_tel, typically an agent's number shared by many parties).
     """
     col = M.lookup_columns([column])[0]
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     table = fresh_contact_table(spark, "lookup")
     append_loads(Sources(spark, folder), table, PARTY_TABLES, ts)
     M.lookup_layout(spark, table, [col])
@@ -159,7 +158,7 @@ def export_contacts_partitioned(
 ) -> DataFrame:
     """Write the full load under a folder with one sub-folder per role and
     read it back."""
-    ts = job_load_ts(spark, load_ts, DEFAULT_LOAD_TS)
+    ts = job_load_ts(spark, load_ts)
     out = path or run_folder(spark, "export") + "/contacts"
     return M.export_contacts_partitioned(contacts(Sources(spark, folder), PARTY_TABLES, ts), out)
 

@@ -86,11 +86,9 @@ def run_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def job_load_ts(spark: SparkSession, load_ts: dt.datetime | str | None, default: str) -> dt.datetime:
-    """Audit time of a job: the argument, else the session setting
-    ``contactmesh.load_ts``, else `default`."""
+def job_load_ts(spark: SparkSession, load_ts: dt.datetime | str | None) -> dt.datetime:
+    """Audit time of a job, taken once: the argument, else the session setting
+    ``contactmesh.load_ts``, else the time at which the job starts."""
     from contactmesh.operators.project import load_timestamp
 
-    if load_ts is None:
-        load_ts = spark.conf.get(LOAD_TS_CONF, None) or default
-    return load_timestamp(load_ts)
+    return load_timestamp(load_ts or spark.conf.get(LOAD_TS_CONF, None))

@@ -67,9 +67,9 @@ def test_appended_rows_are_reported_per_table(spark, sf0001):
     from contactmesh.sources.tables import Sources
 
     table = loading.fresh_contact_table(spark, "counts")
-    counts = loading.append_loads(Sources(spark, sf0001), table, PARTY_TABLES, S.DEFAULT_LOAD_TS)
+    counts = loading.append_loads(Sources(spark, sf0001), table, PARTY_TABLES, S.REFERENCE_LOAD_TS)
     for t in PARTY_TABLES:
-        assert counts[t.name] == contacts(Sources(spark, sf0001), [t], S.DEFAULT_LOAD_TS).count()
+        assert counts[t.name] == contacts(Sources(spark, sf0001), [t], S.REFERENCE_LOAD_TS).count()
 
 
 def test_load_run_report_appends_one_summary_per_run(spark, sf0001):
@@ -79,7 +79,7 @@ def test_load_run_report_appends_one_summary_per_run(spark, sf0001):
     log_path = run_folder(spark, "runs-test") + "/load_runs"
     first = loading.load_run_report(spark, sf0001, run_log=log_path).collect()
     assert len(first) == 6
-    expected = {t.name: loading.contacts(loading.Sources(spark, sf0001), [t], S.DEFAULT_LOAD_TS).count()
+    expected = {t.name: loading.contacts(loading.Sources(spark, sf0001), [t], S.REFERENCE_LOAD_TS).count()
                 for t in loading.PARTY_TABLES}
     assert {r.table_name: r.rows_loaded for r in first} == expected
     assert {r.repeated_keys for r in first} == {repeated_keys(spark, sf0001).count()}
