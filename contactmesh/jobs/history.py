@@ -49,6 +49,11 @@ def contact_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.contact_change_history(H.log_rows(Sources(spark, folder)))
 
 
+def rapid_contact_changes(spark: SparkSession, folder: str, days: int = 90, min_changes: int = 3) -> DataFrame:
+    """Parties whose contact details changed several times within a short period."""
+    return H.rapid_contact_changes(H.log_rows(Sources(spark, folder)), days, min_changes)
+
+
 def flag_consistency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Parties whose versions do not carry exactly one flag on the newest."""
     return H.flag_consistency_report(H.log_rows(Sources(spark, folder)))
@@ -124,6 +129,23 @@ SELECT CAST(role_type AS INTEGER) AS role_type, list_id, log_id, lag(log_id) OVE
 FROM {_VERSIONS}
 WINDOW w AS (PARTITION BY role_type, list_id ORDER BY update_time ASC NULLS FIRST, log_id)"""
 
+
+
+def rapid_changes_sql(days: int = 90, min_changes: int = 3) -> str:
+    """The fullest window of each party that has one full enough."""
+    return f"""
+WITH c AS (SELECT h.role_type, h.list_id, v.update_time AS t FROM ({CHANGE_HISTORY_SQL}) h
+           JOIN {_VERSIONS} v ON v.role_type = h.role_type AND v.log_id = h.log_id
+           WHERE (mobile_changed OR email_changed OR address_changed) AND v.update_time IS NOT NULL),
+w AS (SELECT a.role_type, a.list_id, a.t AS first_time, max(b.t) AS last_time, count(*) AS changes
+      FROM (SELECT DISTINCT * FROM c) a JOIN c b ON a.role_type = b.role_type AND a.list_id = b.list_id
+           AND b.t BETWEEN a.t AND a.t + INTERVAL {days} DAY GROUP BY ALL)
+SELECT role_type, list_id, changes, first_time, last_time FROM w WHERE changes >= {min_changes}
+QUALIFY row_number() OVER (PARTITION BY role_type, list_id ORDER BY changes DESC, first_time) = 1"""
+
+
+RAPID_CHANGES_SQL = rapid_changes_sql()
+
 # Parties whose flags are not exactly one, on the newest version.
 FLAG_CONSISTENCY_SQL = f"""
 WITH v AS (SELECT *, first_value(log_id) OVER (PARTITION BY table_name, list_id

@@ -17,6 +17,7 @@ CASES = [
     (J.as_of_contacts, J.AS_OF_CONTACTS_SQL),
     (J.contact_snapshot_diff, J.SNAPSHOT_DIFF_SQL),
     (J.contact_change_history, J.CHANGE_HISTORY_SQL),
+    (J.rapid_contact_changes, J.RAPID_CHANGES_SQL),
     (J.flag_consistency_report, J.FLAG_CONSISTENCY_SQL),
     (J.duplicate_log_deliveries, J.DUPLICATE_DELIVERIES_SQL),
     (J.late_log_rows, J.LATE_LOG_ROWS_SQL),
@@ -68,3 +69,23 @@ def test_history_slices_are_as_of_snapshots(spark, odd, t):
     at = F.lit(t).cast("timestamp_ntz")
     valid = hist.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
     assert rows_of(valid.select(*CONTACT_COLUMNS)) == rows_of(J.as_of_contacts(spark, odd, as_of=t))
+
+
+@pytest.mark.parametrize("days,least", [(1, 2), (30, 2), (2000, 4)])
+def test_rapid_changes_with_other_windows(spark, odd, duck_odd, days, least):
+    assert_same_rows(J.rapid_contact_changes(spark, odd, days, least), duck_odd, J.rapid_changes_sql(days, least))
+
+
+def test_rapid_changes_at_window_ends(spark):
+    """Made-up versions: both ends of a window count, and one party has most rows."""
+    from contactmesh.operators.history import rapid_contact_changes
+
+    days = [0, 0, 90, 91, 181, 500]
+    rows = [(1, 7, i, "2020-01-01 12:00:00", d, str(i)) for i, d in enumerate(days)]
+    rows += [(1, 8, 1000 + i, "2010-01-01 00:00:00", i, str(i)) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "role_type int, list_id long, log_id long, start string, day int, mobile_tel string").selectExpr(
+        "role_type", "list_id", "log_id", "CAST(start AS TIMESTAMP_NTZ) + make_interval(0, 0, 0, day) AS update_time",
+        "mobile_tel", "CAST(NULL AS STRING) AS email", "CAST(NULL AS LONG) AS address_id",
+    )
+    found = {r["list_id"]: (r["changes"], str(r["first_time"]), str(r["last_time"])) for r in rapid_contact_changes(frame, 90, 2).collect()}
+    assert found == {7: (2, "2020-01-01 12:00:00", "2020-03-31 12:00:00"), 8: (91, "2010-01-02 00:00:00", "2010-04-02 00:00:00")}
