@@ -1,11 +1,12 @@
 """Run one job from the command line and write or show its result.
 
-    python -m contactmesh JOB SOURCE_FOLDER [--output PATH] [--load-ts TS] [--show N]
+    python -m contactmesh JOB SOURCE_FOLDER [--target TABLE] [--output PATH] [--load-ts TS] [--show N]
     spark-submit --conf spark.checkpoint.dir=<shared folder> -m contactmesh ...
 
 JOB is the name of any job function in ``contactmesh.jobs`` taking a session
 and the source folder (for example ``load_all_contacts``, ``check_schema``,
-``person_clusters``); ``--list`` prints them.
+``person_clusters``); ``--list`` prints them. Jobs that keep a contact table work
+on the one that ``--target`` names.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from contactmesh.jobs import (
     learned,
     loading,
     operators,
+    persons,
     ranges,
     selection,
     tables,
 )
 
-MODULES = (loading, selection, ranges, checks, analytics, history, tables, graphs, approx, learned, operators)
+MODULES = (loading, selection, ranges, checks, analytics, history, tables, graphs, approx, learned, operators, persons)
 
 
 def available_jobs() -> dict:
@@ -48,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
+    parser.add_argument("--target", help="contact table that the job works on")
     parser.add_argument("--load-ts", help="audit time of loads, e.g. 2024-01-01 00:00:00")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -58,12 +61,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing source folder; see --list")
+    options = {"target": args.target} if args.target else {}
+    if options and "target" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} keeps no contact table")
     from contactmesh.session import LOAD_TS_CONF, build_session
 
     spark = build_session()
     if args.load_ts:
         spark.conf.set(LOAD_TS_CONF, args.load_ts)
-    result = jobs[args.job](spark, args.folder)
+    result = jobs[args.job](spark, args.folder, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

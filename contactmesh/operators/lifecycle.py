@@ -93,6 +93,16 @@ def as_stored(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def staged(df: DataFrame, table: str) -> DataFrame:
+    """Contact rows computed and kept in the shared folder, ready to replace
+    partitions of `table` that they were read from. The rows of a key bucket are
+    brought together, so that each is written as one file."""
+    rows = as_stored(df.select(*CONTACT_COLUMNS), table)
+    if BUCKET_COLUMN in rows.columns:
+        rows = rows.repartition("role_type", BUCKET_COLUMN)
+    return rows.checkpoint()
+
+
 def drop_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> None:
     """Drop the contact table; fails when it is missing."""
     spark.sql(f"DROP TABLE {table}")
@@ -137,7 +147,7 @@ def replace_contacts(df: DataFrame, table: str = DEFAULT_CONTACT_TABLE, name: st
     at commit; partitions (roles, or their key buckets) without a row in `df`
     are dropped after it. The old content stays readable until the write commits.
     """
-    return _swap_partitions(as_stored(df.select(*CONTACT_COLUMNS), table), table, name)
+    return swap_partitions(df.select(*CONTACT_COLUMNS), table, partition_names(df.sparkSession, table), name)
 
 
 def append_batch(df: DataFrame, table: str, batch: str) -> int:
@@ -151,13 +161,19 @@ def append_batch(df: DataFrame, table: str, batch: str) -> int:
         raise ValueError(f"{table} was created without load batches, so an append to it can't be repeated")
     if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
         raise ValueError(f"not a batch name: {batch!r}")
-    rows = df.select(*CONTACT_COLUMNS, F.lit(batch).alias(BATCH_COLUMN))
-    return _swap_partitions(as_stored(rows, table), table, "batch", f"{BATCH_COLUMN}={batch}/")
+    own = partition_names(df.sparkSession, table, f"PARTITION ({BATCH_COLUMN} = '{batch}')")
+    return swap_partitions(df.select(*CONTACT_COLUMNS, F.lit(batch).alias(BATCH_COLUMN)), table, own, "batch")
+
 
+def partition_names(spark: SparkSession, table: str, within: str = "") -> set[str]:
+    """Names of the table's partitions, or of those in a partition clause."""
+    return {row[0] for row in spark.sql(f"SHOW PARTITIONS {table} {within}").collect()}
 
-def _swap_partitions(stored: DataFrame, table: str, name: str, within: str = "") -> int:
-    """Make `stored` the content of the partitions whose name starts with `within`."""
-    spark = stored.sparkSession
+
+def swap_partitions(rows: DataFrame, table: str, replaced: set[str], name: str = "swap") -> int:
+    """Make `rows` the content of the partitions `replaced`; all of the rows
+    must belong there or to new partitions. Files of others are not touched."""
+    spark, stored = rows.sparkSession, as_stored(rows, table)
     observation = Observation(name)
     order = (BATCH_COLUMN, "role_type", BUCKET_COLUMN)
     parts = [F.concat(F.lit(f"{c}="), F.col(c)) for c in order if c in stored.columns]
@@ -173,8 +189,7 @@ def _swap_partitions(stored: DataFrame, table: str, name: str, within: str = "")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     result = observation.get
-    stale = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect() if row[0].startswith(within)}
-    stale -= set(result["partitions"])
+    stale = replaced - set(result["partitions"])
     if stale:
         specs = ", ".join(f"PARTITION ({re.sub('=([^/]*)', r"='\1'", p).replace('/', ', ')})" for p in sorted(stale))
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
@@ -191,23 +206,42 @@ def describe_table(spark: SparkSession, table: str = DEFAULT_CONTACT_TABLE) -> D
     )
 
 
-def touched_partitions(df: DataFrame, table: str):
-    """Filter selecting the table partitions that rows of `df` fall in:
-    their roles, and with key buckets their (role, bucket) pairs. At most
-    roles x buckets pairs reach the driver. Raises for a table with load
-    batches, where rows of one key lie in several partitions."""
-    spark = df.sparkSession
-    if BATCH_COLUMN in table_columns(spark, table):
-        raise ValueError(f"{table} has load batches; rows can be appended to it, not merged")
-    buckets = key_buckets(spark, table)
-    if not buckets:
-        roles = [r[0] for r in df.select("role_type").distinct().collect()]
-        return F.col("role_type").isin(roles) if roles else F.lit(False)
-    pairs = df.select("role_type", key_bucket(buckets).alias("b")).distinct().collect()
-    by_role: dict[int, list[int]] = {}
-    for role, b in pairs:
-        by_role.setdefault(role, []).append(b)
+#: Rows that a key bucket should hold, and the fewest buckets of a role.
+BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 32
+
+
+def buckets_for(rows: int) -> int:
+    """Key buckets a role should have for a table of so many rows. A small batch
+    then falls in few of them, and none takes long to rewrite."""
+    return max(LEAST_BUCKETS, -(-rows // BUCKET_ROWS))
+
+
+def of_partitions(names: set[str]):
+    """Filter selecting the rows of the named (role, bucket) partitions."""
+    by_role: dict[str, list[str]] = {}
+    for name in sorted(names):
+        role, *bucket = (part.split("=")[1] for part in name.split("/"))
+        by_role.setdefault(role, []).extend(bucket)
     cond = F.lit(False)
-    for role, bs in by_role.items():
-        cond = cond | ((F.col("role_type") == role) & F.col(BUCKET_COLUMN).isin(sorted(bs)))
+    for role, buckets in by_role.items():
+        of_role = F.col("role_type") == int(role)
+        cond = cond | (of_role & F.col(BUCKET_COLUMN).isin([int(b) for b in buckets]) if buckets else of_role)
     return cond
+
+
+def partitions_with(rows: DataFrame, table: str) -> set[str]:
+    """Names of the partitions that rows with these keys fall in. At most roles
+    x buckets names reach the driver. Raises for a table with load batches,
+    where rows of one key lie in several partitions."""
+    columns = table_columns(rows.sparkSession, table)
+    if BATCH_COLUMN in columns:
+        raise ValueError(f"{table} has load batches; rows can be appended to it, not merged")
+    names = [F.concat(F.lit("role_type="), F.col("role_type"))]
+    if BUCKET_COLUMN in columns:
+        names.append(F.concat(F.lit(f"{BUCKET_COLUMN}="), key_bucket(key_buckets(rows.sparkSession, table))))
+    return {r[0] for r in rows.select(F.concat_ws("/", *names)).distinct().collect()}
+
+
+def touched_partitions(df: DataFrame, table: str):
+    """Filter selecting the table partitions that rows of `df` fall in."""
+    return of_partitions(partitions_with(df, table))
