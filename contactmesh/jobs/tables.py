@@ -33,6 +33,8 @@ from contactmesh.operators.lifecycle import (
 )
 from contactmesh.plans import maintenance as M
 from contactmesh.plans.loads import contacts
+from contactmesh.plans.range_units import WAVE_ROWS
+from contactmesh.plans.range_units import load_range_units as run_units
 from contactmesh.schema import BASE_TABLES, CONTRACT_TABLE, LOG_TABLES, PARTY_TABLES
 from contactmesh.session import job_load_ts, run_database, run_folder
 from contactmesh.sources.tables import Sources
@@ -80,6 +82,23 @@ def resume_contact_load(
     return read_contacts(spark, table)
 
 
+def load_range_units(
+    spark: SparkSession,
+    folder: str,
+    load_ts=None,
+    target: str | None = None,
+    work_dir: str | None = None,
+    wave_rows: int = WAVE_ROWS,
+    max_waves: int | None = None,
+) -> DataFrame:
+    """Run, or go on from `work_dir` with, a full load that commits key ranges;
+    returns the record of ranges with the rows each has brought."""
+    table = target or fresh_contact_table(spark, "range_units", batches=True)
+    work = work_dir or run_folder(spark, "range-units")
+    ts = load_ts or (None if work_dir else job_load_ts(spark, None))
+    return run_units(Sources(spark, folder), table, work, ts, wave_rows=wave_rows, max_waves=max_waves)
+
+
 def incremental_log_load(
     spark: SparkSession,
     folder: str,

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from contactmesh.jobs import tables as J
 from contactmesh.jobs.loading import append_loads, contact_rows, fresh_contact_table
+from contactmesh.jobs.ranges import RANGE_COUNTS_SQL
 from contactmesh.operators.lifecycle import append_contacts, buckets_for, read_contacts
 from contactmesh.plans import maintenance as M
+from contactmesh.plans import range_units
 from contactmesh.plans.loads import contacts
 from contactmesh.schema import LOG_TABLES, PARTY_TABLES
-from contactmesh.session import run_database
+from contactmesh.session import run_database, run_folder
 from contactmesh.sources.tables import Sources
 
 from conftest import assert_same_rows, rows_of
@@ -103,3 +105,27 @@ def test_batches_merge_in_any_order_and_touch_few_buckets(spark, odd, duck_odd):
     assert 0 < len(before - files(spark, table)) < len(before) / 8
     assert_same_rows(read_contacts(spark, table), duck_odd, J.UPSERTED_CONTACTS_SQL)
     assert buckets_for(10) == 32 and buckets_for(5_000_000_000) == 5000
+
+
+def test_range_units_survive_stops(spark, odd, duck_odd, monkeypatch):
+    table, work = fresh_contact_table(spark, "units", batches=True), run_folder(spark, "test-units")
+
+    def run(**options):
+        return J.load_range_units(spark, odd, TS, table, work, wave_rows=1000, **options)
+
+    first = rows_of(run(max_waves=2))
+    with monkeypatch.context() as m:  # stopped after a batch is appended, before it is recorded
+        def stop(*_):
+            raise RuntimeError("stopped")
+        m.setattr(range_units, "range_id_of", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+    units = run()
+    assert_same_rows(read_contacts(spark, table), duck_odd, J.FULL_LOAD_SQL)
+    assert first and not first - rows_of(units)
+    assert {r["run_no"] for r in units.collect()} == {1, 3}
+    counts = duck_odd.execute(f"SELECT table_name, range_id, start_key, end_key, row_count FROM ({RANGE_COUNTS_SQL}) WHERE row_count > 0").fetchall()
+    assert {tuple(r)[:5] for r in units.where("rows_loaded > 0").collect()} == set(counts)
+    assert rows_of(run()) == rows_of(units)  # nothing is left to do
+    with pytest.raises(ValueError, match="load_ts"):
+        J.load_range_units(spark, odd, "2025-01-01", table, work)
