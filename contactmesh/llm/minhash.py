@@ -8,9 +8,14 @@ Documents are posted under each coordinate and its value. Pairs of interest
 agree in at least MATCHES coordinates, so of the lists a document is in, the
 MATCHES - 1 longest can be skipped: such a pair still meets in another. What is
 common to very many documents, like a licence text, is skipped that way, and
-values that one document has alone never travel. In each list, collisions of
-the whole signatures are counted and pairs with fewer matches dropped. A pair
-at a similarity of 0.75 has fewer with a probability of two in a million.
+values that one document has alone never travel. A pair at a similarity of 0.75
+agrees in fewer with a probability of two in a million.
+
+32 coordinates bring such pairs together, but don't tell them from pages that
+have half their text in common. So what a list counts are collisions of a finer
+signature: 256 coordinates of half a byte each, which cost one pass over the
+set, as each looks at its own part of the hashes. Pairs stay whose count is
+within a few standard deviations of what a similarity of 0.75 gives.
 
 What the lists link are candidates only. Each group of candidates is brought
 together with its texts, and links are confirmed on the full sets. Documents
@@ -43,6 +48,10 @@ SIMILARITY = 75  # per cent
 COORDINATES = 32
 MATCHES = 12
 
+#: Coordinates of the fine signature, and how far below the expected number of
+#: collisions a pair may be, in standard deviations.
+FINE, DEVIATIONS = 256, 4.5
+
 #: Members of a block of a list or a group, and set elements of a group's block.
 LIST_BLOCK, GROUP_BLOCK, GROUP_ELEMENTS = 4096, 1024, 1_000_000
 
@@ -74,24 +83,60 @@ def mix_by(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
     return (((hashes ^ (factor >> np.uint64(7))) * factor) >> np.uint64(33)).astype(np.int32)
 
 
-SKETCH = "doc_id long, n_shingles long, digest binary, signature array<int>"
+def fine_signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each (sorted, non-empty) set and each part of the range of hashes four
+    bits of the smallest hash there, from 1 on; 0 where there is none. Two
+    coordinates share a byte."""
+    together = np.concatenate(sets)
+    place = np.repeat(np.arange(len(sets)) * FINE, [len(s) for s in sets]) + (together >> np.uint64(56)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    found = np.zeros(len(sets) * FINE, np.uint8)
+    found[place[first]] = 1 + (together[first] & np.uint64(0xFFFFFFFF)) % np.uint64(15)
+    return found[::2].reshape(len(sets), -1) << 4 | found[1::2].reshape(len(sets), -1)
+
+
+def alike(fine: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows `a` collide often enough with which rows `b`. A quarter of the
+    coordinates settles most pairs."""
+    few = FINE // 4
+    same = np.zeros((len(a), len(b)), np.uint8)
+    for column in fine.T[:few]:
+        same += column[a][:, None] == column[b]
+    left, right = np.nonzero(same >= _least(np.array(few)))
+    linked = np.zeros(same.shape, bool)
+    for at in range(0, len(left), 50_000):
+        i, j = left[at : at + 50_000], right[at : at + 50_000]
+        x, y = fine[a[i]], fine[b[j]]
+        empty = ((x | y) == 0).sum(1)
+        linked[i, j] = (x == y).sum(1) - empty >= _least(FINE - empty)
+    return linked
+
+
+def _least(used: np.ndarray) -> np.ndarray:
+    share = SIMILARITY / 100
+    return share * used - DEVIATIONS * np.sqrt(share * (1 - share) * used) - 1
+
+
+SKETCH = "doc_id long, n_shingles long, digest binary, signature array<int>, fine binary"
 
 
 def _sketch(held: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
     sets = run_sets([text for _, text in held])
     full = [i for i, s in enumerate(sets) if len(s)]
-    signed: list = [None] * len(sets)
+    signed, fine = [None] * len(sets), [None] * len(sets)
     if full:
-        for i, row in zip(full, signatures([sets[i] for i in full])):
-            signed[i] = row
+        some = [sets[i] for i in full]
+        for i, row, bits in zip(full, signatures(some), fine_signatures(some)):
+            signed[i], fine[i] = row, bits.tobytes()
     return pa.record_batch(
         [
             pa.array([doc for doc, _ in held], pa.int64()),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
             pa.array(signed, pa.list_(pa.int32())),
+            pa.array(fine, pa.binary()),
         ],
-        names=["doc_id", "n_shingles", "digest", "signature"],
+        names=["doc_id", "n_shingles", "digest", "signature", "fine"],
     )
 
 
@@ -114,34 +159,23 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _matching(rows: pa.Table) -> pa.RecordBatch | None:
-    """Components of a list under MATCHES or more equal coordinates."""
+    """Components of a list under the collisions of fine signatures."""
     nodes = rows["node"].to_numpy()
-    signed = rows["signature"].combine_chunks().flatten().to_numpy().reshape(len(nodes), COORDINATES)
-    if len(nodes) == 2:
-        first = np.array([0, 0 if (signed[0] == signed[1]).sum() >= MATCHES else 1])
-    else:
-        columns = np.ascontiguousarray(signed.T)
-
-        def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            same = np.zeros((len(a), len(b)), np.uint8)
-            for column in columns:
-                same += column[a][:, None] == column[b]
-            return same >= MATCHES
-
-        first = stars(len(nodes), linked)
-    return edges(nodes, first)
+    packed = np.frombuffer(b"".join(rows["fine"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+    fine = np.concatenate([packed >> 4, packed & 15], axis=1)
+    return edges(nodes, stars(len(nodes), lambda a, b: alike(fine, a, b)))
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
     """(node, component) of documents that may have a near-duplicate, from
-    `classes` (node, signature)."""
+    `classes` (node, signature, fine)."""
     value = F.transform("signature", lambda v, i: v.cast("long") * COORDINATES + i)
     posted = classes.select("node", F.explode(value).alias("group"))
     lists = posted.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     ranked = posted.join(lists, "group").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("members", "group"))).alias("of"))
     # Values of one document alone would be the first of its lists.
     ranked = ranked.where(F.size("of") >= MATCHES).withColumn("of", F.slice("of", F.lit(1), F.size("of") - (MATCHES - 1)))
-    members = ranked.join(classes, "node").select("node", "signature", F.inline("of"))
+    members = ranked.join(classes, "node").select("node", "fine", F.inline("of"))
     units = block_units(members, F.ceil(F.col("members") / LIST_BLOCK), "node")
     return connected_components(map_units(units, _matching, "src long, dst long"))
 
@@ -178,10 +212,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = (
         linkable.groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("elements"))
+        .agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("signature", "fine")], F.first("n_shingles").alias("elements"))
         .checkpoint()
     )
-    groups = candidate_groups(classes.select("node", "signature")).checkpoint()
+    groups = candidate_groups(classes.select("node", "signature", "fine")).checkpoint()
     sizes = (
         groups.join(classes, "node")
         .groupBy("component")

@@ -80,6 +80,31 @@ def test_near_duplicate_documents(spark, monkeypatch):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pages_with_half_their_text_in_common_are_no_candidates(spark):
+    """Made-up pages around one long passage, and a few real copies."""
+    rng = random.Random(8)
+    passage = sentence(rng, 120)
+    texts = [f"{sentence(rng, 40)} {passage} {sentence(rng, 40)}" for _ in range(400)]
+    texts += [t.replace(" a", " changed", 2) for t in texts[:5]]
+    rows = minhash.sketches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    groups = minhash.candidate_groups(rows.withColumnRenamed("doc_id", "node").select("node", "signature", "fine"))
+    assert {r["node"] for r in groups.collect()} == {*range(5), *range(400, 405)}
+
+
+def test_fine_signatures_keep_pairs_at_the_threshold():
+    rng = np.random.default_rng(4)
+    for size in (1, 4, 8, 40, 200, 3000):
+        shared = -(-size * 6 // 7)  # 6 in 8 of both sets together
+        sets = []
+        for _ in range(150):
+            pool = rng.integers(0, 1 << 63, 2 * size - shared, np.uint64) * np.uint64(2)
+            sets += [np.sort(pool[:size]), np.sort(pool[size - shared :])]
+        packed = minhash.fine_signatures(sets)
+        fine = np.concatenate([packed >> 4, packed & 15], axis=1)
+        pairs = np.arange(0, 300, 2)
+        assert all(minhash.alike(fine, pairs[i : i + 1], pairs[i : i + 1] + 1).all() for i in range(150))
+
+
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LIST_BLOCK", 8)
     rng = np.random.default_rng(6)
