@@ -4,6 +4,12 @@ Each stage is a function of (spark, docs, folder) that works on all documents
 the stage before it kept; `folder` holds the tables, of which the first stage
 reads the labels. `run` writes each stage's result as Parquet under the shared
 folder and reads it again, so a lost executor repeats one stage at most.
+
+Defined cases: an empty or NULL text counts as a document without words, which
+the quality score judges like any other; rows that repeat an id or have none
+are documents of their own; a document that loses all its words to other copies
+of its passages stays as an empty text; empty tables give an empty result; other
+columns are carried through all stages but the last.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from contactmesh.llm.minhash import near_duplicates
 from contactmesh.llm.mixing import mix_sources
@@ -28,19 +35,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(quality_score(network) >= 0.5)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row, the same whenever it is
+    computed. A stored table gives it by file and position; other rows are
+    written once, since a number that Spark deals out may change."""
+    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        return docs.withColumn("_row", position)
+    except AnalysisException:
+        rows = f"{run_folder(spark, 'corpus')}/numbered"
+        docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(rows)
+        return spark.read.parquet(rows)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row, the one with the smallest id, of each group of near-duplicates.
     Rows are told apart by a number of their own, so rows that repeat an id or
-    have none are judged like all others. The numbered rows are written once,
-    since a number may change when it is computed again."""
-    rows = f"{run_folder(spark, 'corpus')}/numbered"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(rows)
-    numbered = spark.read.parquet(rows)
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    have none are judged like all others."""
+    rows = numbered(spark, docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = members.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
