@@ -7,9 +7,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactmesh.jobs.sql import contact_select_sql
+from contactmesh.jobs.sql import contact_select_sql, strip_sql
 from contactmesh.operators import history as H
-from contactmesh.schema import LOG_TABLES
+from contactmesh.operators.notices import contacts_before_changes
+from contactmesh.schema import ADDRESS_TABLE, CHANGE_TABLE, LOG_TABLES
 from contactmesh.session import job_load_ts, run_folder
 from contactmesh.sources.tables import Sources
 
@@ -78,6 +79,14 @@ def late_log_rows(spark: SparkSession, folder: str, lag_days: int = 30) -> DataF
     return H.late_log_rows(H.log_rows(Sources(spark, folder)), lag_days)
 
 
+def change_notice_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every completed policy change, the policy holders' contact details from
+    before it, so that a notice also reaches the old number and address."""
+    sources = Sources(spark, folder)
+    changes = Sources(spark, folder, declared=False)(CHANGE_TABLE)  # with the finish time, which loads don't read
+    return contacts_before_changes(changes, sources("t_policy_holder"), sources("t_policy_holder_log"), sources(ADDRESS_TABLE))
+
+
 _LOGS = "\nUNION ALL\n".join(
     f"SELECT {t.role_type} AS role_type, '{t.name}' AS table_name, * FROM {t.name}" for t in LOG_TABLES
 )
@@ -187,3 +196,23 @@ FROM (SELECT v.*, lead(v.update_time) OVER (PARTITION BY v.role_type, v.list_id
       FROM {_VERSIONS} v JOIN t_policy_change b ON v.policy_chg_id = b.policy_chg_id
       WHERE b.policy_chg_status = 2 AND v.update_time IS NOT NULL) a
 LEFT JOIN t_address c ON a.address_id = c.address_id"""
+
+# Each completed change with the policy holders' latest details before it.
+NOTICE_CONTACTS_SQL = f"""
+WITH v AS (
+  SELECT policy_id, list_id, update_time, 0 AS kind, 0 AS log_id, src_rowid, NULL AS change_id, name, mobile_tel, email, address_id
+  FROM t_policy_holder WHERE list_id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT policy_id, list_id, update_time, 1, log_id, src_rowid, policy_chg_id, name, mobile_tel, email, address_id
+  FROM t_policy_holder_log
+  WHERE list_id IS NOT NULL AND policy_chg_id IN (SELECT policy_chg_id FROM t_policy_change WHERE policy_chg_status = 2)
+), c AS (SELECT * FROM t_policy_change WHERE policy_chg_status = 2 AND finish_time IS NOT NULL),
+f AS (
+  SELECT c.policy_chg_id, v.* EXCLUDE (policy_id)
+  FROM c JOIN v ON v.policy_id = c.policy_id AND v.update_time <= c.finish_time AND v.change_id IS DISTINCT FROM c.policy_chg_id
+  QUALIFY row_number() OVER (PARTITION BY c.policy_chg_id, v.list_id
+          ORDER BY v.update_time DESC, v.kind DESC, v.log_id DESC, v.src_rowid DESC) = 1
+)
+SELECT c.policy_chg_id, c.policy_id, c.finish_time, f.list_id, nullif(f.name, '') AS name, nullif(f.mobile_tel, '') AS mobile_tel,
+       nullif({strip_sql('lower(f.email)')}, '') AS email, nullif({strip_sql('a.address_1')}, '') AS address_1
+FROM c LEFT JOIN f ON c.policy_chg_id = f.policy_chg_id LEFT JOIN t_address a ON f.address_id = a.address_id"""

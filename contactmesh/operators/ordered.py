@@ -139,3 +139,45 @@ def prior_running_max(
         *[F.col(c) for c in df.columns],
         F.greatest("_local_prior", "_part_prior").alias("prior_max"),
     )
+
+
+def carry_forward(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``last_<c>`` for each column in `values`: its latest non-NULL value at
+    or before the row in `order` within the same `group`.
+
+    `order` must start with the group columns; columns sort ascending with
+    NULLs first.
+    """
+    ordered = range_ordered(df, order, partitions)
+    w = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ordered.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_local_{c}") for c in values])
+    latest = [
+        F.max_by(F.struct(*group, F.col(c).alias("value")), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(c)
+        for c in values
+    ]
+    summaries = sorted(ordered.groupBy("_part").agg(*latest).collect(), key=lambda r: r["_part"])
+    before: dict[str, object] = dict.fromkeys(values)
+    rows = []
+    for r in summaries:
+        rows.append((r["_part"], *before.values()))
+        before.update({c: r[c] for c in values if r[c] is not None})
+    keys = ", ".join(f"{g}: {ordered.schema[g].dataType.simpleString()}" for g in group)
+    kinds = [f"_before_{c} struct<{keys}, value: {ordered.schema[c].dataType.simpleString()}>" for c in values]
+    # One row per partition: a broadcast bounded by the partition count.
+    carried = df.sparkSession.createDataFrame(rows, ", ".join(["_part int", *kinds]))
+
+    def earlier(c: str) -> Column:
+        same = F.lit(True)
+        for g in group:
+            same = same & F.col(f"_before_{c}.{g}").eqNullSafe(F.col(g))
+        return F.when(same, F.col(f"_before_{c}.value"))
+
+    return local.join(F.broadcast(carried), "_part", "left").select(
+        *df.columns, *[F.coalesce(f"_local_{c}", earlier(c)).alias(f"last_{c}") for c in values]
+    )
