@@ -25,12 +25,13 @@ from contactmesh.jobs import (
     loading,
     operators,
     persons,
+    published,
     ranges,
     selection,
     tables,
 )
 
-MODULES = (loading, selection, ranges, checks, analytics, history, tables, graphs, approx, learned, operators, persons)
+MODULES = (loading, selection, ranges, checks, analytics, history, tables, graphs, approx, learned, operators, persons, published)
 
 
 def available_jobs() -> dict:
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
-    parser.add_argument("--target", help="contact table that the job works on")
+    parser.add_argument("--target", help="contact table, or folder of published contacts, that the job works on")
     parser.add_argument("--load-ts", help="audit time of loads, e.g. 2024-01-01 00:00:00")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")

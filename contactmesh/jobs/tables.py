@@ -1,4 +1,4 @@
-"""Contact-table lifecycle jobs: truncate, refresh, resumable and incremental
+"""Contact-table lifecycle jobs: truncate, resumable and incremental
 loads, upsert, lookup layout, point lookups and a role-partitioned export.
 
 Each job creates its contact table in a fresh catalog database under the
@@ -55,16 +55,6 @@ def truncate_contact_table(spark: SparkSession, folder: str, load_ts=None) -> Da
     return describe_table(spark, table)
 
 
-def refresh_contact_table(spark: SparkSession, folder: str, load_ts=None, target: str | None = None) -> DataFrame:
-    """Rebuild the contact table from the six party tables, replacing any
-    previous rows; the old content stays readable until the rewrite commits."""
-    ts = job_load_ts(spark, load_ts)
-    table = target or fresh_contact_table(spark, "refresh")
-    n = M.refresh_contact_table(Sources(spark, folder), table, ts)
-    log.info("%s refreshed with %d rows", table, n)
-    return read_contacts(spark, table)
-
-
 def resume_contact_load(
     spark: SparkSession,
     folder: str,
@@ -272,7 +262,7 @@ LOOKUP_TOP_MOBILE_SQL = with_contacts(
   GROUP BY mobile_tel ORDER BY count(*) DESC, mobile_tel LIMIT 1)"""
 )
 
-# The table after a refresh, a resumed load or an export: the full load.
+# The table after a resumed load or an export: the full load.
 FULL_LOAD_SQL = ALL_CONTACTS_SQL
 
 # The table after incremental runs over the final log tables.

@@ -53,14 +53,6 @@ def test_create_and_drop_fail_when_repeated(spark):
         drop_table(spark, f"{db}.c")
 
 
-def test_refresh_replaces_previous_rows_and_is_idempotent(spark, odd, duck_odd):
-    table = fresh_contact_table(spark, "refresh")
-    append_loads(Sources(spark, odd), table, PARTY_TABLES, M.load_timestamp(TS))
-    J.refresh_contact_table(spark, odd, target=table)
-    out = J.refresh_contact_table(spark, odd, target=table)
-    assert_same_rows(out, duck_odd, J.FULL_LOAD_SQL)
-
-
 def test_resume_after_stops_and_partial_attempt(spark, odd, duck_odd):
     table = fresh_contact_table(spark, "resume")
     work = run_folder(spark, "resume-test")
