@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -18,6 +19,21 @@ def test_slots_are_shared_evenly_and_few_move():
     assert stayed > 0.8 * sum(a != 6 for a in owner)
 
 
+def test_slots_match_turns_over_whole_preference_lists():
+    for slots, shards in ((31, SHARDS), (7, SHARDS), (2, ["a"])):
+        lists = []
+        for name in shards:
+            digest = hashlib.sha256(name.encode()).digest()
+            start, step = int.from_bytes(digest[:8], "big"), int.from_bytes(digest[8:16], "big") % (slots - 1) + 1
+            lists.append([(start + i * step) % slots for i in range(slots)])
+            assert sorted(lists[-1]) == list(range(slots))
+        claimed: dict[int, int] = {}
+        for turn in range(slots):
+            shard = turn % len(shards)
+            claimed[next(s for s in lists[shard] if s not in claimed)] = shard
+        assert fill_slots(shards, slots) == [claimed[s] for s in range(slots)]
+
+
 @pytest.mark.parametrize("shards, slots", [([], 7), (["a", "a"], 7), (["a"], 8)])
 def test_bad_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
