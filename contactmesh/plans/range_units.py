@@ -28,8 +28,10 @@ from contactmesh.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-#: Rows that a wave should read, and the most waves of one party table.
-WAVE_ROWS, MOST_WAVES = 20_000_000, 1_000
+#: Rows that a wave should read, and the most waves of one party table. Each wave
+#: matches its rows with all contracts or policy changes and all addresses, so the
+#: cost of a load grows with the number of waves; a stop loses one wave at most.
+WAVE_ROWS, MOST_WAVES = 20_000_000, 8
 
 RUNS = "run_no int, load_ts timestamp_ntz, step bigint, table_name string, first bigint, last bigint, width bigint"
 UNITS = "table_name string, range_id bigint, start_key bigint, end_key bigint, rows_loaded bigint, run_no int, batch string"

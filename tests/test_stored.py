@@ -129,3 +129,18 @@ def test_range_units_survive_stops(spark, odd, duck_odd, monkeypatch):
     assert rows_of(run()) == rows_of(units)  # nothing is left to do
     with pytest.raises(ValueError, match="load_ts"):
         J.load_range_units(spark, odd, "2025-01-01", table, work)
+
+
+def test_range_units_take_few_waves_of_a_table(spark, odd):
+    table, work = fresh_contact_table(spark, "waves", batches=True), run_folder(spark, "test-waves")
+    sources = Sources(spark, odd)
+    for t in PARTY_TABLES:  # keys spread over 80 ranges
+        spread = F.pmod(F.xxhash64(t.key), F.lit(8_000_000))
+        sources = sources.with_table(t.name, sources(t.name).withColumn(t.key, spread))
+    units = range_units.load_range_units(sources, table, work, TS, wave_rows=1, max_waves=1)
+    name, loaded, rows = units.groupBy("table_name").agg(F.count(F.lit(1)), F.sum("rows_loaded")).first()
+    key = next(t.key for t in PARTY_TABLES if t.name == name)
+    first, last = sources(name).agg(F.min(key), F.max(key)).first()
+    end = units.agg(F.max("end_key")).first()[0]
+    assert loaded > 1 and (end - first) * 8 > (last - first) * 0.9  # an eighth of the keys
+    assert rows == read_contacts(spark, table).count() > 0
